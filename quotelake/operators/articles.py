@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators import extract
-from quotelake.operators.summary import summarize
+from quotelake.operators.summary import with_summary
 
 RECORD_COLUMNS = ["url", "query", "title", "text", "authors", "publish_date", "summary"]
 
@@ -62,19 +62,18 @@ def attach_pages(links: DataFrame, article_pages: DataFrame) -> DataFrame:
 def extracted_pages(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Add title, text, authors, publish_date, date_source, parsed and summary to page rows."""
     html, url = F.col(html_col), F.col(url_col)
-    pub = extract.publish_info(html, url)
     out = pages.select(
         "*",
         extract.title(html).alias("title"),
         extract.body_text(html).alias("text"),
         extract.authors(html).alias("authors"),
-        pub["ts"].alias("publish_date"),
-        pub["source"].alias("date_source"),
+        extract.publish_info(html, url).alias("_pub"),
         extract.has_document(html).alias("parsed"),
-    )
+    ).withColumns({"publish_date": F.col("_pub.ts"), "date_source": F.col("_pub.source")}).drop("_pub")
+    out = with_summary(out, "text", "title", "_summary")
     return out.withColumn(
-        "summary", F.when(F.col("parsed"), summarize(F.col("text"), F.col("title"))).otherwise(F.lit(""))
-    )
+        "summary", F.when(F.col("parsed"), F.col("_summary")).otherwise(F.lit(""))
+    ).drop("_summary")
 
 
 def article_fields(article_pages: DataFrame) -> DataFrame:

@@ -6,13 +6,17 @@ ten most frequent non-stopwords (ties alphabetical). A sentence scores 1 per
 distinct keyword it holds, 2 per distinct non-stopword shared with the title,
 and 2 for being first. The best five (earlier wins ties) are kept in text
 order and joined by newlines. Scores are integers, so results are exact and
-repeatable. Word counting sorts the word array and measures runs, so the cost
-is O(n log n) per text and needs no shuffle.
+repeatable.
+
+Word counting sorts the word array and measures runs, so the cost is
+O(n log n) per text and needs no shuffle. Each intermediate array is its own
+column, so lambdas over one array only reference columns and never re-run
+the expressions that built them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Common English function words ignored when scoring.
@@ -44,39 +48,46 @@ def sentences(text: Column) -> Column:
     return F.filter(parts, lambda s: s != "")
 
 
-def keywords(text: Column, k: int = N_KEYWORDS) -> Column:
-    """The ``k`` most frequent content words, ties broken alphabetically."""
-    w = F.array_sort(_content_words(text))
-    n = F.size(w)
-    idx = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    starts = F.filter(idx, lambda i: (i == 1) | (F.element_at(w, i) != F.element_at(w, F.greatest(i - 1, F.lit(1)))))
-    m = F.size(starts)
-    jdx = F.when(m > 0, F.sequence(F.lit(1), m)).otherwise(F.array().cast("array<int>"))
-    runs = F.transform(
-        jdx,
-        lambda j: F.struct(
-            (F.element_at(starts, j) - F.coalesce(F.get(starts, j), n + 1)).alias("neg_count"),
-            F.element_at(w, F.element_at(starts, j)).alias("word"),
-        ),
-    )
-    return F.transform(F.slice(F.array_sort(runs), 1, k), lambda r: r["word"])
+def _one_to(n: Column) -> Column:
+    return F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
 
 
-def summarize(text: Column, title: Column, max_sentences: int = MAX_SENTENCES) -> Column:
-    """Summary of at most ``max_sentences`` sentences; '' when there is no text."""
-    sents = sentences(text)
-    kw = keywords(text)
-    title_words = F.array_distinct(_content_words(F.coalesce(title, F.lit(""))))
-    n = F.size(sents)
-    idx = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+def with_summary(df: DataFrame, text_col: str = "text", title_col: str = "title",
+                 out_col: str = "summary", max_sentences: int = MAX_SENTENCES,
+                 n_keywords: int = N_KEYWORDS) -> DataFrame:
+    """Add ``out_col``: a summary of at most ``max_sentences`` sentences ('' without text)."""
+    s = df.withColumns({
+        "_sents": sentences(F.col(text_col)),
+        "_w": F.array_sort(_content_words(F.coalesce(F.col(text_col), F.lit("")))),
+        "_tw": F.array_distinct(_content_words(F.coalesce(F.col(title_col), F.lit("")))),
+    })
+    w = F.col("_w")
+    s = s.withColumn(
+        "_starts",
+        F.filter(_one_to(F.size(w)),
+                 lambda i: (i == 1) | (F.element_at(w, i) != F.element_at(w, F.greatest(i - 1, F.lit(1))))),
+    )
+    st, n = F.col("_starts"), F.size(w)
+    s = s.withColumn(
+        "_runs",
+        F.transform(
+            _one_to(F.size(st)),
+            lambda j: F.struct(
+                (F.element_at(st, j) - F.coalesce(F.get(st, j), n + 1)).alias("neg_count"),
+                F.element_at(w, F.element_at(st, j)).alias("word"),
+            ),
+        ),
+    )
+    s = s.withColumn("_kw", F.transform(F.slice(F.array_sort("_runs"), 1, n_keywords), lambda r: r["word"]))
+    sents, kw, tw = F.col("_sents"), F.col("_kw"), F.col("_tw")
 
     def score(i):
         sw = F.array_distinct(_content_words(F.element_at(sents, i)))
-        s = F.size(F.array_intersect(sw, kw)) + 2 * F.size(F.array_intersect(sw, title_words))
-        s = s + F.when(i == 1, 2).otherwise(0)
-        return F.struct((-s).alias("neg_score"), i.alias("i"))
-
-    ranked = F.slice(F.array_sort(F.transform(idx, score)), 1, max_sentences)
-    chosen = F.array_sort(F.transform(ranked, lambda r: r["i"]))
-    out = F.array_join(F.transform(chosen, lambda i: F.element_at(sents, i)), "\n")
-    return F.coalesce(out, F.lit(""))
+        sc = F.size(F.array_intersect(sw, kw)) + 2 * F.size(F.array_intersect(sw, tw))
+        sc = sc + F.when(i == 1, 2).otherwise(0)
+        return F.struct((-sc).alias("neg_score"), i.alias("i"))
+
+    s = s.withColumn("_rank", F.slice(F.array_sort(F.transform(_one_to(F.size(sents)), score)), 1, max_sentences))
+    chosen = F.array_sort(F.transform("_rank", lambda r: r["i"]))
+    out = F.coalesce(F.array_join(F.transform(chosen, lambda i: F.element_at(sents, i)), "\n"), F.lit(""))
+    return s.withColumn(out_col, out).drop("_sents", "_w", "_tw", "_starts", "_runs", "_kw", "_rank")
