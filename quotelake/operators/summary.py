@@ -9,9 +9,10 @@ order and joined by newlines. Scores are integers, so results are exact and
 repeatable.
 
 Word counting sorts the word array and measures runs, so the cost is
-O(n log n) per text and needs no shuffle. Each intermediate array is its own
-column, so lambdas over one array only reference columns and never re-run
-the expressions that built them.
+O(n log n) per text and needs no shuffle. Per-sentence work receives every
+array it needs as an argument of ``zip_with`` or ``arrays_zip``: a column
+referenced once inside a lambda would be inlined by the optimizer and rebuilt
+for every element.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ N_KEYWORDS = 10
 
 
 def _content_words(text: Column) -> Column:
-    stop = F.array(*[F.lit(w) for w in STOPWORDS])
+    stop = F.lit(sorted(set(STOPWORDS)))
     words = F.regexp_extract_all(F.lower(text), F.lit(WORD_RE), 0)
     return F.filter(words, lambda w: ~F.array_contains(stop, w))
 
@@ -79,15 +80,21 @@ def with_summary(df: DataFrame, text_col: str = "text", title_col: str = "title"
         ),
     )
     s = s.withColumn("_kw", F.transform(F.slice(F.array_sort("_runs"), 1, n_keywords), lambda r: r["word"]))
-    sents, kw, tw = F.col("_sents"), F.col("_kw"), F.col("_tw")
-
-    def score(i):
-        sw = F.array_distinct(_content_words(F.element_at(sents, i)))
-        sc = F.size(F.array_intersect(sw, kw)) + 2 * F.size(F.array_intersect(sw, tw))
-        sc = sc + F.when(i == 1, 2).otherwise(0)
-        return F.struct((-sc).alias("neg_score"), i.alias("i"))
-
-    s = s.withColumn("_rank", F.slice(F.array_sort(F.transform(_one_to(F.size(sents)), score)), 1, max_sentences))
-    chosen = F.array_sort(F.transform("_rank", lambda r: r["i"]))
-    out = F.coalesce(F.array_join(F.transform(chosen, lambda i: F.element_at(sents, i)), "\n"), F.lit(""))
-    return s.withColumn(out_col, out).drop("_sents", "_w", "_tw", "_starts", "_runs", "_kw", "_rank")
+    s = s.withColumn("_sw", F.transform("_sents", lambda x: F.array_distinct(_content_words(x))))
+    n_sents = F.size("_sents")
+    s = s.withColumn(
+        "_score",
+        F.zip_with(
+            "_sw", F.array_repeat(F.struct(F.col("_kw").alias("kw"), F.col("_tw").alias("tw")), n_sents),
+            lambda sw, k: F.size(F.array_intersect(sw, k["kw"])) + 2 * F.size(F.array_intersect(sw, k["tw"])),
+        ),
+    )
+    ranked = F.transform("_score", lambda x, i: F.struct((-(x + F.when(i == 0, 2).otherwise(0))).alias("neg"), i.alias("i")))
+    s = s.withColumn("_top", F.transform(F.slice(F.array_sort(ranked), 1, max_sentences), lambda r: r["i"]))
+    idx = F.when(n_sents > 0, F.sequence(F.lit(0), n_sents - 1)).otherwise(F.array().cast("array<int>"))
+    z = F.arrays_zip(F.col("_sents").alias("s"), idx.alias("i"), F.array_repeat(F.col("_top"), n_sents).alias("top"))
+    kept = F.filter(z, lambda e: F.array_contains(e["top"], e["i"]))
+    out = F.coalesce(F.array_join(F.transform(kept, lambda e: e["s"]), "\n"), F.lit(""))
+    return s.withColumn(out_col, out).drop(
+        "_sents", "_w", "_tw", "_starts", "_runs", "_kw", "_sw", "_score", "_top"
+    )
