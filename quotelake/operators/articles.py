@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import extract
 from quotelake.operators.summary import with_summary
+from quotelake.session import shuffle_partitions
 
 RECORD_COLUMNS = ["url", "query", "title", "text", "authors", "publish_date", "summary"]
 
@@ -27,8 +28,15 @@ def _latest(df: DataFrame, key: list[str]) -> DataFrame:
 
 
 def latest_good_fetch(article_pages: DataFrame, cols=("url", "fetch_id", "fetched_at", "html")) -> DataFrame:
-    """Per URL, its latest status-200 fetch with a non-empty body."""
-    return _latest(article_pages.where(is_good_fetch()).select(*cols), ["url"])
+    """Per URL, its latest status-200 fetch with a non-empty body.
+
+    Pages are hash-partitioned by URL into the session's shuffle partition
+    count (not packed by bytes), so the extraction that follows runs on many
+    tasks; the window reuses that partitioning without another shuffle.
+    """
+    good = article_pages.where(is_good_fetch()).select(*cols)
+    n = shuffle_partitions(article_pages.sparkSession)
+    return _latest(good.repartition(n, "url"), ["url"])
 
 
 def latest_response(article_pages: DataFrame) -> DataFrame:

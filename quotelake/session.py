@@ -21,6 +21,17 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, used where work is CPU-heavy per byte.
+
+    Adaptive execution packs shuffle output by bytes, which suits cheap rows
+    but puts a few thousand HTML pages into one task. Extraction instead
+    spreads pages over the count the cluster sized for its data.
+    """
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if value.isdigit() else 200
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
