@@ -5,10 +5,13 @@ empty) or their URLs are equal once the query string and fragment are
 removed. Both are equivalence keys, so a component is found by min-label
 propagation over the keys: each round, every key takes the least label of its
 members and every member the least label of its keys, until nothing changes.
-Each round is two grouped aggregations and joins on key columns; the number
-of rounds is bounded by the component diameter. Each round's labels are
-checkpointed into the cluster's checkpoint folder, which cuts lineage and
-keeps finished rounds safe from lost executors.
+A label is always a URL of the same component, so each round also jumps a
+label to that URL's own label (pointer jumping), which shortens long chains
+geometrically instead of by one link per round. Each round is two grouped
+aggregations and joins on key columns; it runs until no label changes, with
+no round limit. Each round's labels are checkpointed into the cluster's
+checkpoint folder, which cuts lineage and keeps finished rounds safe from
+lost executors.
 """
 
 from __future__ import annotations
@@ -23,8 +26,6 @@ from pyspark.sql import types as T
 from quotelake.functions.urls import without_query
 from quotelake.session import checkpoint_root
 
-MAX_ROUNDS = 100
-
 
 @F.pandas_udf(T.StringType())
 def nfkc(s: pd.Series) -> pd.Series:
@@ -52,19 +53,23 @@ def story_groups(nodes: DataFrame) -> DataFrame:
     edges = keyed.select("url", F.concat(F.lit("t:"), "tkey").alias("key")).where(F.col("key").isNotNull()).unionByName(
         keyed.select("url", F.concat(F.lit("u:"), "ukey").alias("key"))
     ).distinct().checkpoint()
-    labels = edges.select("url").distinct().withColumn("label", F.col("url"))
-    for _ in range(MAX_ROUNDS):
+    labels = edges.select("url").distinct().withColumn("label", F.col("url")).checkpoint()
+    changed = 1
+    while changed:
         key_label = edges.join(labels, "url").groupBy("key").agg(F.min("label").alias("klabel"))
+        hop = edges.join(key_label, "key").groupBy("url").agg(F.min("klabel").alias("nlabel"))
+        step = labels.join(hop, "url").select(
+            "url", F.least("label", "nlabel").alias("label"), F.col("label").alias("old")
+        ).checkpoint()
+        target = step.select(F.col("url").alias("_target"), F.col("label").alias("_jump"))
         new = (
-            edges.join(key_label, "key").groupBy("url").agg(F.min("klabel").alias("nlabel"))
-            .join(labels, "url")
-            .select("url", F.least("label", "nlabel").alias("label"), (F.col("nlabel") < F.col("label")).alias("changed"))
+            step.join(target, F.col("label") == F.col("_target"), "left")
+            .select("url", F.least("label", F.coalesce("_jump", "label")).alias("label"), "old")
+            .select("url", "label", (F.col("label") < F.col("old")).alias("changed"))
+            .checkpoint()
         )
-        new = new.checkpoint()
         changed = new.where("changed").limit(1).count()
         labels = new.select("url", "label")
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("story_size"))
     return labels.join(sizes, "label").select(
         "url", F.col("label").alias("story_id"), F.col("story_size").cast("long").alias("story_size")

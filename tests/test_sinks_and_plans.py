@@ -82,3 +82,47 @@ def test_story_groups_match_union_find(spark):
         assert got[u] == (big[0], 3)
     assert got["https://c.test/z"] == ("https://c.test/z", 1)
     assert got["https://d.test/w"][1] == 1 and got["https://e.test/v"][1] == 1
+
+
+def _union_find_groups(nodes, link_keys):
+    parent = {u: u for u, _ in nodes}
+
+    def find(u):
+        while parent[u] != u:
+            u = parent[u]
+        return u
+
+    by_key = {}
+    for u, t in nodes:
+        for k in link_keys(u, t):
+            by_key.setdefault(k, []).append(u)
+    for members in by_key.values():
+        for v in members[1:]:
+            a, b = find(members[0]), find(v)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    comps = {}
+    for u, _ in nodes:
+        comps.setdefault(find(u), []).append(u)
+    return {u: (min(m), len(m)) for m in comps.values() for u in m}
+
+
+def test_story_groups_long_chain(spark):
+    # A 41-node chain alternating title links and same-page links, least URL at the far end,
+    # plus a separate pair: labels must travel the whole chain.
+    nodes = []
+    for k in range(20):
+        base = f"https://h{19 - k:02d}.test/a"
+        nodes.append((f"{base}?v=1", f"story {k}"))
+        nodes.append((f"{base}?v=2", f"story {k + 1}"))
+    nodes.append(("https://zz.test/a", "story 20"))
+    nodes += [("https://q.test/1", "lone pair"), ("https://q.test/2", "Lone  Pair")]
+    df = spark.createDataFrame(nodes, "url string, title string")
+    got = {r.url: (r.story_id, r.story_size) for r in story_groups(df).collect()}
+
+    def keys(u, t):
+        norm = " ".join(t.lower().split())
+        return [("t", norm), ("u", u.split("?")[0])]
+
+    assert got == _union_find_groups(nodes, keys)
+    assert got["https://zz.test/a"][1] == 41
