@@ -18,8 +18,8 @@ RECORD_COLUMNS = ["url", "query", "title", "text", "authors", "publish_date", "s
 
 
 def is_good_fetch() -> F.Column:
-    """Status 200 with a non-empty body."""
-    return (F.col("status") == 200) & F.col("html").isNotNull() & (F.col("html") != "")
+    """Status 200 with a non-empty body; false (never null) for a fetch without a status."""
+    return F.coalesce((F.col("status") == 200) & F.col("html").isNotNull() & (F.col("html") != ""), F.lit(False))
 
 
 def _latest(df: DataFrame, key: list[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import specs as S
 from quotelake.operators import ticks as T
+from quotelake.queries import specs as QS
 from quotelake.sources import tables
 
 
@@ -47,6 +48,20 @@ def daily_tick_summary(spark: SparkSession, base_dir: str, as_of=S.DEFAULT_AS_OF
     return T.daily_summary(tables.fx_ticks(spark, base_dir), days)
 
 
+# Job days of valid specs (two specs of one pair counted once), each with its tick counts.
+DAILY_TICK_SUMMARY_SQL = QS.VALID_SPECS_SQL + """
+, d AS (SELECT DISTINCT pair, day FROM days),
+t AS (
+  SELECT pair, CAST(make_timestamp(time_msc * 1000) AS DATE) AS day, count(*) AS n,
+         count(*) FILTER (WHERE (flags & 6) <> 0) AS nq, min(time_msc) AS lo, max(time_msc) AS hi
+  FROM fx_ticks GROUP BY ALL
+)
+SELECT d.pair, d.day, coalesce(n, 0) AS n_ticks, coalesce(nq, 0) AS n_quote,
+       make_timestamp(lo * 1000) AS first_ts, make_timestamp(hi * 1000) AS last_ts
+FROM d LEFT JOIN t ON d.pair = t.pair AND d.day = t.day
+"""
+
+
 def minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-minute bid/ask bars from distinct quote ticks."""
     return T.minute_bars(tables.fx_ticks(spark, base_dir))
