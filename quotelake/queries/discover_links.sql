@@ -1,21 +1 @@
-, dplan AS (
-  SELECT pair, day AS search_date, CAST(k - 1 AS INTEGER) AS term_idx, terms[k] AS query, pages
-  FROM days, unnest(generate_series(1, len(terms))) AS t(k)
-), dreqs AS (
-  SELECT pair, search_date, term_idx, query, CAST(p AS INTEGER) AS page
-  FROM dplan, unnest(generate_series(1, pages)) AS u(p)
-), dn AS (
-  SELECT pair, term, search_date, page, count(*) AS n_links FROM request_links GROUP BY ALL
-), dkept AS (
-  SELECT * FROM (
-    SELECT r.*, r.page = 1 OR coalesce(sum(coalesce(dn.n_links, 0)) OVER (
-             PARTITION BY r.pair, r.search_date ORDER BY r.term_idx, r.page
-             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) > 0 AS kept
-    FROM dreqs r LEFT JOIN dn ON dn.pair = r.pair AND dn.term = r.query
-                             AND dn.search_date = r.search_date AND dn.page = r.page
-  ) WHERE kept
-)
-SELECT k.pair, k.term_idx, k.query, k.search_date, k.page, CAST(l.pos AS INTEGER) AS pos, l.url, d.domain
-FROM dkept k
-JOIN request_links l ON l.pair = k.pair AND l.term = k.query AND l.search_date = k.search_date AND l.page = k.page
-JOIN ldom d ON d.url = l.url
+SELECT pair, term_idx, query, search_date, page, pos, url, domain FROM klinks
