@@ -13,18 +13,17 @@ from quotelake.llm.components import connected_components
 def link_in_buckets(postings: DataFrame, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``(node, component)`` of every node that some bucket links to another.
 
-    ``postings(bucket, node, size)`` puts nodes into buckets; ``links`` gets
+    ``postings(bucket, node)`` puts nodes into buckets; ``links`` gets
     candidate pairs ``(a, b)`` of nodes, ``a < b``, and returns the true ones.
-    ``size`` may rule pairs out early; see ``similar_size`` on the caller's side.
 
-    First every node is compared with the smallest node of each of its buckets,
+    First every node is compared with the smallest node in all of its buckets,
     which joins up most groups of copies. Then only pairs whose nodes are still
     in different components are compared. A pair left out lies in one component
     already, so the components are those of all true pairs.
     """
     lists = postings.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     shared = postings.join(lists.select("bucket", "leader"), "bucket").checkpoint()
-    first = shared.where("leader < node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    first = shared.groupBy(F.col("node").alias("b")).agg(F.min("leader").alias("a")).where("a < b").select("a", "b")
     found = links(first).checkpoint()
     parts = connected_components(found)
     members = shared.join(parts, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))

@@ -27,6 +27,15 @@ def shingles(text: bytes, n: int) -> np.ndarray:
     return distinct(ngrams(words, n))
 
 
+def parity_bits(found: np.ndarray) -> np.ndarray:
+    """512 bits, each telling whether an odd number of shingles falls on it.
+
+    Two sets differ in at least as many shingles as their bits differ, which
+    rules most unlike pairs out without looking at the sets.
+    """
+    return np.packbits(np.bincount((found & np.uint64(511)).astype(np.int64), minlength=512) & 1).view(np.int64)
+
+
 def common_shingles(docs: DataFrame, n: int) -> np.ndarray:
     """Shingles found in more than a thousandth of all documents, so at most 1000 times the mean set size.
 
@@ -83,22 +92,23 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
             late = np.isin(found, common.value, assume_unique=True)
             ordered = np.concatenate([found[~late], found[late]])
             first = ordered[: len(found) - -(-percent * len(found) // 100) + 1]
-            yield doc_id, len(found), xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63, first.view(np.int64)
+            yield doc_id, len(found), xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63, first.view(np.int64), parity_bits(found)
 
     profiles = map_texts(
-        docs, F.col("text"), [F.col("doc_id")], profile, "doc_id long, n_shingles long, node long, first array<long>"
+        docs, F.col("text"), [F.col("doc_id")], profile, "doc_id long, n_shingles long, node long, first array<long>, bits array<long>"
     ).checkpoint()
-    sets = profiles.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("first").alias("first")
-    )
-    postings = sets.select(F.explode("first").alias("bucket"), "node")
-    sizes = profiles.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    sizes = profiles.where("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"), F.min("bits").alias("bits"), F.min("first").alias("first")
+    ).checkpoint()
+    postings = sizes.select(F.explode("first").alias("bucket"), "node")
 
     def overlap_enough(pairs: DataFrame) -> DataFrame:
-        of = lambda c: sizes.select(F.col("node").alias(c), F.col("size").alias(f"n{c}"))
+        of = lambda c: sizes.select(F.col("node").alias(c), F.col("size").alias(f"n{c}"), F.col("bits").alias(f"bits{c}"))
+        differ = sum(F.bit_count(F.get("bitsa", k).bitwiseXOR(F.get("bitsb", k))) for k in range(8))
+        most = (F.col("na") + F.col("nb") - differ) / 2
         close = pairs.join(of("a"), "a").join(of("b"), "b").where(
-            F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
-        ).checkpoint()
+            (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & (most * 100 >= (F.col("na") + F.col("nb") - most) * percent)
+        ).select("a", "b", "na", "nb").checkpoint()
         nodes = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = nodes.join(sizes, "node").select("doc_id").distinct().checkpoint()
 
