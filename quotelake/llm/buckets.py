@@ -21,6 +21,8 @@ def link_in_buckets(postings: DataFrame, links: Callable[[DataFrame], DataFrame]
     in different components are compared. A pair left out lies in one component
     already, so the components are those of all true pairs.
     """
+    # Dealt out once: the aggregation and the join below both use this exchange.
+    postings = postings.repartition("bucket")
     lists = postings.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     shared = postings.join(lists.select("bucket", "leader"), "bucket").checkpoint()
     first = shared.groupBy(F.col("node").alias("b")).agg(F.min("leader").alias("a")).where("a < b").select("a", "b")

@@ -98,9 +98,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         docs, F.col("text"), [F.col("doc_id")], profile, "doc_id long, n_shingles long, node long, first array<long>, bits array<long>"
     ).checkpoint()
     sizes = profiles.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"), F.min("bits").alias("bits"), F.min("first").alias("first")
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"), F.min("bits").alias("bits"), F.count("*").alias("rows")
     ).checkpoint()
-    postings = sizes.select(F.explode("first").alias("bucket"), "node")
+    repeated = sizes.where("rows > 1").select("node", F.col("doc_id").alias("kept"))
+    single = profiles.where("n_shingles > 0").join(broadcast_if_small(repeated), "node", "left").where(
+        F.col("kept").isNull() | (F.col("kept") == F.col("doc_id"))
+    )
+    postings = single.select(F.explode("first").alias("bucket"), "node")
 
     def overlap_enough(pairs: DataFrame) -> DataFrame:
         of = lambda c: sizes.select(F.col("node").alias(c), F.col("size").alias(f"n{c}"), F.col("bits").alias(f"bits{c}"))
