@@ -59,26 +59,24 @@ def _code_point(n: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode numeric (``&#39;``, ``&#x27;``) and common named entities."""
-    dec = F.aggregate(
-        F.array_distinct(F.regexp_extract_all(text, F.lit(r"&#([0-9]{1,7});"), 1)),
-        text,
-        lambda acc, n: F.when(
-            (n.cast("int") > 0) & (n.cast("int") <= 0x10FFFF)
-            & ~n.cast("int").between(0xD800, 0xDFFF),
-            F.replace(acc, F.concat(F.lit("&#"), n, F.lit(";")), _code_point(n.cast("int"))),
-        ).otherwise(acc),
-    )
-    dec = F.aggregate(
-        F.array_distinct(F.regexp_extract_all(dec, F.lit(r"&#[xX]([0-9a-fA-F]{1,6});"), 0)),
-        dec,
-        lambda acc, ent: F.replace(
-            acc, ent, _code_point(F.conv(F.regexp_extract(ent, r"([0-9a-fA-F]+)", 1), 16, 10).cast("int"))
-        ),
-    )
-    for name, value in NAMED_ENTITIES:
-        dec = F.replace(dec, F.lit(name), F.lit(value))
-    return F.replace(dec, F.lit("&amp;"), F.lit("&"))
+    """Decode numeric (``&#39;``, ``&#x27;``) and common named references, each once.
+
+    The text is cut into references and the runs between them, so what one
+    reference decodes to is never read as another. References to no character
+    (out of range or a surrogate) and unknown names stay as written.
+    """
+    named = F.create_map(*(F.lit(x) for pair in [*NAMED_ENTITIES, ("&amp;", "&")] for x in pair))
+
+    def decode(part: Column) -> Column:
+        digits = F.regexp_extract(part, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
+        code = F.when(part.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
+        known = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        return F.when(part.startswith("&#"), F.when(known, _code_point(code)).otherwise(part)).otherwise(
+            F.coalesce(F.try_element_at(named, part), part)
+        )
+
+    parts = F.regexp_extract_all(text, F.lit(r"(&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);|[^&]++|&)"), 1)
+    return F.when(text.contains("&"), F.array_join(F.transform(parts, decode), "")).otherwise(text)
 
 
 def strip_tags(fragment: Column) -> Column:

@@ -93,16 +93,15 @@ def article_table(links: DataFrame, article_pages: DataFrame, keep=("pair", "sea
     """Seven-field article records, one per link that is downloaded, parsed and dated.
 
     ``links`` carries url and query (plus the ``keep`` columns). The records
-    hold url, query, title, text, authors, publish_date and summary; rows with
-    any of them missing are dropped, while empty strings and lists stay.
+    hold url, query, title, text, authors, publish_date and summary. Extraction
+    gives empty strings and lists rather than nulls, so only undated articles
+    are dropped.
     """
     fields = article_fields(article_pages).where(
         F.col("parsed") & F.col("publish_date").isNotNull()
     ).select("url", "fetch_id", "title", "text", "authors", "publish_date", "summary")
     recs = links.join(fields, "url")
-    return recs.select(*keep, *RECORD_COLUMNS, *[c for c in links.columns if c not in (*keep, "url", "query")]).na.drop(
-        "any", subset=RECORD_COLUMNS
-    )
+    return recs.select(*keep, *RECORD_COLUMNS, *[c for c in links.columns if c not in (*keep, "url", "query")])
 
 
 def article_status(links: DataFrame, article_pages: DataFrame, domains: DataFrame) -> DataFrame:

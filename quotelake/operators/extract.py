@@ -119,7 +119,8 @@ LINK_DENSITY_MAX = 0.5
 def body_text(html: Column) -> Column:
     """Main text: the <article>, else <main>, else <body>, without boilerplate.
 
-    Furniture elements are removed, the rest is cut into blocks at opening and
+    Furniture elements are removed (one that is never closed ends at the next
+    tag), the rest is cut into blocks at opening and
     closing block tags, blocks that are mostly link text are dropped, and the
     remaining blocks are joined with a blank line.
     """
@@ -131,7 +132,8 @@ def body_text(html: Column) -> Column:
         clean,
     )
     for tag in BOILERPLATE_TAGS:
-        region = F.regexp_replace(region, rf"(?is)<{tag}\b[^>]*>.*?(?:</{tag}\s*>|$)", " ")
+        closed = rf"(?is)<{tag}\b[^>]*>(?:[^<]++|<(?!/?{tag}\b))*+</{tag}\s*>"
+        region = F.regexp_replace(F.regexp_replace(region, closed, " "), rf"(?is)<{tag}\b[^>]*>[^<]*", " ")
     blocks = F.split(region, r"(?i)</?(?:" + "|".join(BLOCK_TAGS) + r")\b[^>]*>")
     scored = F.transform(
         blocks,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -183,14 +183,21 @@ def search_requests(specs: DataFrame, as_of=DEFAULT_AS_OF, base: str = SEARCH_BA
     )
 
 
+def number_repeats(requests: DataFrame) -> DataFrame:
+    """Adds ``repeat``: 1 for a term's first place in its spec's list, 2 for the next, and so on."""
+    same = Window.partitionBy("spec_id", "query", "search_date", "page").orderBy("term_idx")
+    return requests.withColumn("repeat", F.row_number().over(same))
+
+
 def pair_requests(specs: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Requests per pair, term, day and page, once even when two specs overlap.
 
-    ``term_idx`` comes from the lowest spec id that lists the term.
+    A term that one spec lists twice is requested twice. ``term_idx`` comes
+    from the lowest spec id that lists the term (as often).
     """
-    r = search_requests(specs, as_of)
+    r = number_repeats(search_requests(specs, as_of))
     return (
-        r.groupBy("pair", "query", "search_date", "page")
+        r.groupBy("pair", "query", "repeat", "search_date", "page")
         .agg(F.min(F.struct("spec_id", "term_idx")).alias("k"))
         .select("pair", F.col("k.term_idx").alias("term_idx"), "query", "search_date", "page")
     )

@@ -1,7 +1,7 @@
 """Incremental article extraction as article fetches arrive.
 
 Fetches stream in from a landing folder; result links come from the static
-search-fetch table. Each micro-batch extracts its good, dated fetches of
+search-fetch table. Each micro-batch extracts its good fetches of
 linked URLs and writes them to its own batch folder of the article table,
 overwriting that folder if the batch is replayed after a failure, so a
 restart neither loses nor repeats a record. The table is merge-on-read:
@@ -40,14 +40,17 @@ def fetch_feed(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
 
 
 def batch_records(fetches: DataFrame, linked_urls: DataFrame) -> DataFrame:
-    """Dated records (url, fetch_id, fetched_at, publish_date, title) of good fetches of linked URLs."""
+    """Records (url, fetch_id, fetched_at, publish_date, title) of good fetches of linked URLs.
+
+    Undated ones are stored too: a newer undated fetch must replace an older dated one.
+    """
     good = fetches.where(is_good_fetch()).join(linked_urls, "url", "left_semi")
     pub = good.select(
         "url", "fetch_id", "fetched_at",
         extract.publish_info(F.col("html"), F.col("url")).alias("p"),
         extract.title(F.col("html")).alias("title"),
     )
-    return pub.where(F.col("p.ts").isNotNull()).select(
+    return pub.select(
         "url", "fetch_id", "fetched_at", F.col("p.ts").alias("publish_date"), "title"
     )
 
@@ -66,9 +69,9 @@ def ingest_articles(feed: DataFrame, linked_urls: DataFrame, table_path: str, ch
 
 
 def current_articles(spark: SparkSession, table_path: str) -> DataFrame:
-    """The article table as it stands: one row per URL from its latest fetch."""
+    """The article table as it stands: one row per URL from its latest fetch, if that one is dated."""
     t = spark.read.parquet(table_path)
     w = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
-    return t.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
+    return t.withColumn("_rn", F.row_number().over(w)).where("_rn = 1 and publish_date is not null").select(
         "url", "fetch_id", "publish_date", "title"
     )
