@@ -28,12 +28,12 @@ def shingles(text: bytes, n: int) -> np.ndarray:
 
 
 def parity_bits(found: np.ndarray) -> np.ndarray:
-    """512 bits, each telling whether an odd number of shingles falls on it.
+    """2048 bits, each telling whether an odd number of shingles falls on it.
 
     Two sets differ in at least as many shingles as their bits differ, which
     rules most unlike pairs out without looking at the sets.
     """
-    return np.packbits(np.bincount((found & np.uint64(511)).astype(np.int64), minlength=512) & 1).view(np.int64)
+    return np.packbits(np.bincount((found & np.uint64(2047)).astype(np.int64), minlength=2048) & 1).view(np.int64)
 
 
 def common_shingles(docs: DataFrame, n: int) -> np.ndarray:
@@ -108,7 +108,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     def overlap_enough(pairs: DataFrame) -> DataFrame:
         of = lambda c: sizes.select(F.col("node").alias(c), F.col("size").alias(f"n{c}"), F.col("bits").alias(f"bits{c}"))
-        differ = sum(F.bit_count(F.get("bitsa", k).bitwiseXOR(F.get("bitsb", k))) for k in range(8))
+        differ = sum(F.bit_count(F.get("bitsa", k).bitwiseXOR(F.get("bitsb", k))) for k in range(32))
         most = (F.col("na") + F.col("nb") - differ) / 2
         close = pairs.join(of("a"), "a").join(of("b"), "b").where(
             (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & (most * 100 >= (F.col("na") + F.col("nb") - most) * percent)
