@@ -10,11 +10,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.llm.joins import broadcast_if_small
 from quotelake.llm.text import CHUNK, _BYTES, _INVERSES, _POWERS, map_texts, mix
 from quotelake.session import checkpoint_root
 
 LENGTH = 400
-CORE = 300
+CORE = 100
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -113,7 +114,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, core: int = CORE) ->
     surroundings = found.groupBy("core", "around").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "place")).alias("at"))
     several = surroundings.groupBy("core").agg(F.count("*").alias("kinds"), F.sum("times").alias("times")).where("times > 1")
     entries = surroundings.select("core", "around", "at", F.col("times").alias("own")).join(several, "core").checkpoint()
-    wanted = entries.where("kinds > 1").groupBy("at.doc_id").agg(F.collect_list(F.struct("core", "around", F.col("at.place").alias("place"))).alias("asked"))
+    wanted = entries.where("kinds > 1").groupBy("at.doc_id").agg(F.collect_list(F.struct("core", "around", F.col("at.place").alias("place"))).alias("asked")).checkpoint()
 
     def fetch(rows: Iterator[tuple]) -> Iterable[tuple]:
         for text, asked in rows:
@@ -121,7 +122,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, core: int = CORE) ->
                 p = one["place"]
                 yield one["core"], one["around"], text[max(0, p - spare) : p][::-1], text[p + core : p + core + spare]
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi").join(wanted, "doc_id")
     contexts = map_texts(texts, F.col("text"), [F.col("asked")], fetch, "core long, around long, before binary, after binary")
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -183,7 +184,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     strings are judged on the input. Null and empty texts have 0 bytes. Document
     ids must be unique; rows with a null id are reported with nothing removed.
     """
-    ranges = repeated_ranges(docs.where("doc_id is not null"), length, length * 3 // 4)
+    ranges = repeated_ranges(docs.where("doc_id is not null"), length, length // 4).checkpoint()
 
     def cut(rows: Iterator[tuple]) -> Iterable[tuple]:
         for text, doc_id, starts, ends in rows:
@@ -198,8 +199,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             kept.update(text[max(at, 0) :])
             yield doc_id, len(text), removed, spans, kept.hexdigest()
 
+    # Only texts that lose something meet their ranges; the others stay where they are.
+    texts, touched = docs.select("doc_id", "text"), broadcast_if_small(ranges.select("doc_id"))
+    whole = texts.join(touched, "doc_id", "left_anti").select("*", F.lit(None).cast("array<long>").alias("starts"), F.lit(None).cast("array<long>").alias("ends"))
     return map_texts(
-        docs.select("doc_id", "text").join(ranges, "doc_id", "left"), F.col("text"), [F.col("doc_id"), F.col("starts"), F.col("ends")], cut,
+        texts.join(touched, "doc_id", "left_semi").join(ranges, "doc_id").unionByName(whole), F.col("text"), [F.col("doc_id"), F.col("starts"), F.col("ends")], cut,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string",
     )
 
