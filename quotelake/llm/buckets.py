@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.components import connected_components
 
+PIVOTS = 3
+
 
 def link_in_buckets(postings: DataFrame, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``(node, component)`` of every node that some bucket links to another.
@@ -16,16 +18,24 @@ def link_in_buckets(postings: DataFrame, links: Callable[[DataFrame], DataFrame]
     ``postings(bucket, node)`` puts nodes into buckets; ``links`` gets
     candidate pairs ``(a, b)`` of nodes, ``a < b``, and returns the true ones.
 
-    First every node is compared with the smallest node in all of its buckets,
-    which joins up most groups of copies. Then only pairs whose nodes are still
+    First every node is compared with a few pivots: the nodes of its buckets
+    that come first in 3 orders. That joins up most groups of copies, at a cost
+    that grows with the nodes only. Then only pairs whose nodes are still
     in different components are compared. A pair left out lies in one component
     already, so the components are those of all true pairs.
     """
     # Dealt out once: the aggregation and the join below both use this exchange.
     postings = postings.repartition("bucket")
-    lists = postings.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    shared = postings.join(lists.select("bucket", "leader"), "bucket").checkpoint()
-    first = shared.groupBy(F.col("node").alias("b")).agg(F.min("leader").alias("a")).where("a < b").select("a", "b")
+    place = lambda k: F.struct(F.xxhash64("node", F.lit(k)).alias("place"), "node")
+    pivots = [f"pivot{k}" for k in range(PIVOTS)]
+    lists = postings.groupBy("bucket").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), *(F.min(place(k)).alias(name) for k, name in enumerate(pivots))
+    ).where("low < high")
+    shared = postings.join(lists.select("bucket", *pivots), "bucket").checkpoint()
+    near = shared.groupBy("node").agg(*(F.min(name).alias(name) for name in pivots))
+    first = near.select("node", F.explode(F.array(*(f"{name}.node" for name in pivots))).alias("pivot")).where("node <> pivot").select(
+        F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")
+    ).distinct().checkpoint()
     found = links(first).checkpoint()
     parts = connected_components(found)
     members = shared.join(parts, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
