@@ -26,14 +26,14 @@ def link_in_buckets(postings: DataFrame, links: Callable[[DataFrame], DataFrame]
     """
     # Dealt out once: the aggregation and the join below both use this exchange.
     postings = postings.repartition("bucket")
-    place = lambda k: F.struct(F.xxhash64("node", F.lit(k)).alias("place"), "node")
     pivots = [f"pivot{k}" for k in range(PIVOTS)]
+    foremost = lambda c, k: F.min_by(c, F.xxhash64(c, F.lit(k))).alias(pivots[k])
     lists = postings.groupBy("bucket").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"), *(F.min(place(k)).alias(name) for k, name in enumerate(pivots))
+        F.min("node").alias("low"), F.max("node").alias("high"), *(foremost("node", k) for k in range(PIVOTS))
     ).where("low < high")
     shared = postings.join(lists.select("bucket", *pivots), "bucket").checkpoint()
-    near = shared.groupBy("node").agg(*(F.min(name).alias(name) for name in pivots))
-    first = near.select("node", F.explode(F.array(*(f"{name}.node" for name in pivots))).alias("pivot")).where("node <> pivot").select(
+    near = shared.groupBy("node").agg(*(foremost(name, k) for k, name in enumerate(pivots)))
+    first = near.select("node", F.explode(F.array(*pivots)).alias("pivot")).where("node <> pivot").select(
         F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")
     ).distinct().checkpoint()
     found = links(first).checkpoint()

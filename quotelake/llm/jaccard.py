@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.buckets import link_in_buckets
@@ -65,6 +66,16 @@ def common_shingles(docs: DataFrame, n: int) -> np.ndarray:
     return np.sort(counts.where(F.col("times") > docs.count() / 1000).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def _may_overlap(pairs: DataFrame, nodes: DataFrame, longs: int, percent: int) -> DataFrame:
+    """The ``pairs(a, b)`` that ``nodes(node, size, bits)`` does not rule out, with both sizes; ``bits`` has so many ``longs``."""
+    of = lambda c: nodes.select(F.col("node").alias(c), F.col("size").alias(f"n{c}"), F.col("bits").alias(f"bits{c}"))
+    differ = sum(F.bit_count(F.get("bitsa", k).bitwiseXOR(F.get("bitsb", k))) for k in range(longs))
+    most = (F.col("na") + F.col("nb") - differ) / 2
+    return pairs.select("a", "b").join(of("a"), "a").join(of("b"), "b").where(
+        (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & (most * 100 >= (F.col("na") + F.col("nb") - most) * percent)
+    )
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -106,13 +117,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     )
     postings = single.select(F.explode("first").alias("bucket"), "node")
 
+    folded = [reduce(Column.bitwiseXOR, (F.get("bits", k) for k in range(i, 32, 4))) for i in range(4)]
+    rough = sizes.select("node", "size", F.array(*folded).alias("bits"))
+
     def overlap_enough(pairs: DataFrame) -> DataFrame:
-        of = lambda c: sizes.select(F.col("node").alias(c), F.col("size").alias(f"n{c}"), F.col("bits").alias(f"bits{c}"))
-        differ = sum(F.bit_count(F.get("bitsa", k).bitwiseXOR(F.get("bitsb", k))) for k in range(32))
-        most = (F.col("na") + F.col("nb") - differ) / 2
-        close = pairs.join(of("a"), "a").join(of("b"), "b").where(
-            (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & (most * 100 >= (F.col("na") + F.col("nb") - most) * percent)
-        ).select("a", "b", "na", "nb").checkpoint()
+        # Most pairs only share a passage: 256 bits rule them out before the wide bits are shuffled.
+        close = _may_overlap(_may_overlap(pairs, rough, 4, percent), sizes, 32, percent).select("a", "b", "na", "nb").checkpoint()
         nodes = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = nodes.join(sizes, "node").select("doc_id").distinct().checkpoint()
 
@@ -125,7 +135,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
                     yield node, part, piece.view(np.int64)
 
         texts = docs.join(broadcast_if_small(wanted), "doc_id", "left_semi")
-        pieces = map_texts(texts, F.col("text"), [], cut, "node long, part int, piece array<long>").checkpoint()
+        # Cut anew for each side of the join: that costs less than keeping all sets on disk.
+        pieces = map_texts(texts, F.col("text"), [], cut, "node long, part int, piece array<long>")
         left = pieces.select(F.col("node").alias("a"), "part", F.col("piece").alias("pa"))
         right = pieces.select(F.col("node").alias("b"), F.col("part").alias("other"), F.col("piece").alias("pb"))
         partial = (
