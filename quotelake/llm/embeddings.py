@@ -18,6 +18,7 @@ DEGREE = 24
 POOL = 64
 BEAM = 8
 SPREAD = 1.2
+PAIRS_AT_ONCE = 100_000
 
 
 def unit_vectors(vectors: pd.Series) -> np.ndarray:
@@ -25,6 +26,12 @@ def unit_vectors(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _cosines(v: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Cosines of every vector with its row of ``others``, a few rows at a time."""
+    step = max(1, PAIRS_AT_ONCE // others.shape[1])
+    return np.concatenate([np.einsum("nd,ncd->nc", v[i : i + step], v[others[i : i + step]]) for i in range(0, len(v), step)])
+
+
 def robust_prune(v: np.ndarray) -> np.ndarray:
     """Up to 24 neighbours per vector, chosen from its nearest 64 and some distant ones.
 
@@ -37,7 +44,7 @@ def robust_prune(v: np.ndarray) -> np.ndarray:
     pool = np.concatenate([np.argpartition(-(v[i : i + 512] @ v.T), near - 1, axis=1)[:, :near] for i in range(0, n, 512)])
     far = np.random.default_rng(n).integers(0, n, (n, 8))
     pool = np.concatenate([pool, far], axis=1)
-    gap = 1 - np.einsum("nd,ncd->nc", v, v[pool])
+    gap = 1 - _cosines(v, pool)
     order = np.argsort(gap, axis=1, kind="stable")
     pool, gap = np.take_along_axis(pool, order, 1), np.take_along_axis(gap, order, 1)
     alive = pool != everyone[:, None]
@@ -52,8 +59,8 @@ def robust_prune(v: np.ndarray) -> np.ndarray:
     return graph
 
 
-def search(v: np.ndarray, graph: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs ``(i, j)``, ``i != j``, of vectors at least ``cosine`` alike.
+def search(v: np.ndarray, graph: np.ndarray, cosine: float) -> np.ndarray:
+    """Matrix that is true where two different vectors are at least ``cosine`` alike.
 
     All vectors search at once. Each walks greedily from the medoid to its
     surroundings, keeping its 8 best finds; from there the search spreads over
@@ -69,7 +76,7 @@ def search(v: np.ndarray, graph: np.ndarray, cosine: float) -> tuple[np.ndarray,
         opened[everyone, best] = True
         fresh = graph[pool[everyone, best]]
         pool = np.concatenate([pool, fresh], axis=1)
-        score = np.concatenate([score, np.einsum("nd,ncd->nc", v, v[fresh])], axis=1)
+        score = np.concatenate([score, _cosines(v, fresh)], axis=1)
         opened = np.concatenate([opened, np.zeros(fresh.shape, bool)], axis=1)
         order = np.lexsort((~opened, pool), axis=1)
         pool, score, opened = (np.take_along_axis(x, order, 1) for x in (pool, score, opened))
@@ -78,16 +85,23 @@ def search(v: np.ndarray, graph: np.ndarray, cosine: float) -> tuple[np.ndarray,
         pool, score, opened = (np.take_along_axis(x, order, 1) for x in (pool, score, opened))
         opened |= score <= -2.0
     query, hit = np.nonzero(score >= cosine)
-    known = new = np.unique(np.concatenate([query * n + pool[query, hit], everyone * n + everyone]))
+    hits = np.eye(n, dtype=bool)
+    hits[query, pool[query, hit]] = True
+    seen = hits.copy()
+    new, step = np.flatnonzero(hits), max(1, PAIRS_AT_ONCE // graph.shape[1])
     while len(new):
-        reached = np.unique((new // n)[:, None] * n + graph[new % n])
-        reached = np.setdiff1d(reached, known, assume_unique=True)
-        parts = [reached[i : i + 200_000] for i in range(0, len(reached), 200_000)]
-        new = np.concatenate([p[np.einsum("pd,pd->p", v[p // n], v[p % n]) >= cosine] for p in parts]) if parts else reached
-        known = np.union1d(known, new)
-    known = np.union1d(known, (known % n) * n + known // n)
-    known = known[known // n != known % n]
-    return known // n, known % n
+        found = []
+        for i in range(0, len(new), step):
+            query, at = np.divmod(new[i : i + step], n)
+            reached = (query * n)[:, None] + graph[at]
+            reached = np.unique(reached[~seen.ravel()[reached]])
+            seen.ravel()[reached] = True
+            found.append(reached[np.einsum("pd,pd->p", v[reached // n], v[reached % n]) >= cosine])
+        new = np.concatenate(found)
+        hits.ravel()[new] = True
+    hits |= hits.T
+    np.fill_diagonal(hits, False)
+    return hits
 
 
 def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -148,19 +162,22 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         graph = np.repeat(np.arange(len(ids))[:, None], max(map(len, lists)), axis=1)
         for i, near in enumerate(lists):
             graph[i, : len(near)] = near
-        a, b = search(v, graph, cosine)
+        hits, home, copies = search(v, graph, cosine), np.stack(rows["shards"]), rows["copies"].to_numpy()
+        blocks = [slice(i, i + 100) for i in range(0, len(ids), 100)]
         label = np.arange(len(ids))
         while True:
-            lower = label.copy()
-            np.minimum.at(lower, a, label[b])
+            lower = np.minimum(label, np.concatenate([np.where(hits[k], label, len(ids)).min(axis=1) for k in blocks]))
             lower = lower[lower]
             if (lower == label).all():
                 break
             label = lower
-        home = np.stack(rows["shards"])
-        shared = np.where((home[a][:, :, None] == home[b][:, None, :]).any(axis=2), home[a], np.iinfo(np.int32).max).min(axis=1) if len(a) else a
-        own = shared == rows["shard"].iloc[0]
-        links = np.bincount(a[own], rows["copies"].to_numpy()[b[own]], len(ids)).astype(np.int64)
+        links = np.zeros(len(ids), np.int64)
+        for k in blocks:
+            a, b = np.nonzero(hits[k])
+            a += k.start
+            # A pair counts here unless it also meets in an earlier one.
+            earlier = ((home[a][:, :, None] == home[b][:, None, :]).any(axis=2) & (home[a] < rows["shard"].iloc[0])).any(axis=1)
+            links += np.bincount(a[~earlier], copies[b[~earlier]], len(ids)).astype(np.int64)
         return pd.DataFrame({"node": ids, "links": links, "root": ids[label]})
 
     found = joined.groupBy("shard").applyInPandas(find, "node long, links long, root long").checkpoint()
