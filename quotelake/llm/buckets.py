@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.components import connected_components
+from quotelake.llm.joins import broadcast_if_small
 
 PIVOTS = 3
 
@@ -38,9 +39,9 @@ def link_in_buckets(postings: DataFrame, links: Callable[[DataFrame], DataFrame]
     ).distinct().checkpoint()
     found = links(first).checkpoint()
     parts = connected_components(found)
-    members = shared.join(parts, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    groups = members.select("bucket", "component").distinct()
-    mixed = groups.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = shared.join(broadcast_if_small(parts), "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    # The rows of a bucket still lie together, so this aggregation shuffles one row per bucket.
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     members = members.join(mixed.select("bucket"), "bucket").checkpoint()
     groups = members.select("bucket", "component").distinct()
     crossing = groups.select("bucket", F.col("component").alias("ca")).join(

@@ -15,7 +15,7 @@ from quotelake.llm.joins import broadcast_if_small
 from quotelake.llm.text import distinct, map_texts, mix, ngrams, word_ids
 from quotelake.session import checkpoint_root
 
-FRAGMENTS = 4
+FRAGMENTS = 8
 COUNTED_AT_ONCE = 2_000_000
 SEEN_TOGETHER = 5
 
@@ -87,8 +87,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     Shingles follow one global order: by hash, common ones last. Two sets that
     overlap enough share a shingle in the first part of each, so only those
     parts are matched. The order is then cut into fragments; the overlap of a
-    pair is counted fragment by fragment and summed, so no task holds the whole
-    set of a long document.
+    pair is counted fragment by fragment and summed; a pair that can no longer
+    share enough after the first fragment is not followed through the others.
 
     A text that is null or without words has 0 shingles and is its own
     component. Rows with a null id take part but lend no id: their component is
@@ -126,26 +126,39 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         nodes = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = nodes.join(sizes, "node").select("doc_id").distinct().checkpoint()
 
-        def cut(rows: Iterator[tuple]) -> Iterable[tuple]:
-            edges = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // FRAGMENTS)
-            for (text,) in rows:
-                found = shingles(text, n)
-                node = xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63
-                for part, piece in enumerate(np.split(found, np.searchsorted(found, edges))):
-                    yield node, part, piece.view(np.int64)
-
         texts = docs.join(broadcast_if_small(wanted), "doc_id", "left_semi")
-        # Cut anew for each side of the join: that costs less than keeping all sets on disk.
-        pieces = map_texts(texts, F.col("text"), [], cut, "node long, part int, piece array<long>")
-        left = pieces.select(F.col("node").alias("a"), "part", F.col("piece").alias("pa"))
-        right = pieces.select(F.col("node").alias("b"), F.col("part").alias("other"), F.col("piece").alias("pb"))
-        partial = (
-            close.join(left, "a").join(right, (close["b"] == right["b"]) & (F.col("part") == F.col("other")))
-            .select("a", close["b"], "na", "nb", "part", F.size(F.array_intersect("pa", "pb")).alias("both"))
-            .dropDuplicates(["a", "b", "part"])
-        )
-        total = partial.groupBy("a", "b", "na", "nb").agg(F.sum("both").alias("both"))
-        return total.where(F.col("both") * 100 >= (F.col("na") + F.col("nb") - F.col("both")) * percent).select("a", "b")
+
+        def counted(pairs: DataFrame, parts: range) -> DataFrame:
+            """``pairs`` with ``both`` raised by what they share in ``parts``, and their sizes lowered by those parts."""
+
+            def cut(rows: Iterator[tuple]) -> Iterable[tuple]:
+                edges = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // FRAGMENTS)
+                for (text,) in rows:
+                    found = shingles(text, n)
+                    node = xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63
+                    pieces = np.split(found, np.searchsorted(found, edges))
+                    for part in parts:
+                        yield node, part, pieces[part].view(np.int64)
+
+            # Cut anew for each side of the join: that costs less than keeping all sets on disk.
+            pieces = map_texts(texts, F.col("text"), [], cut, "node long, part int, piece array<long>")
+            left = pieces.select(F.col("node").alias("a"), "part", F.col("piece").alias("pa"))
+            right = pieces.select(F.col("node").alias("b"), "part", F.col("piece").alias("pb"))
+            partial = pairs.join(left, "a").join(right, ["b", "part"]).select(
+                "a", "b", "na", "nb", "resta", "restb", "both", "part",
+                F.size("pa").alias("sa"), F.size("pb").alias("sb"), F.size(F.array_intersect("pa", "pb")).alias("more"),
+            ).dropDuplicates(["a", "b", "part"])
+            return partial.groupBy("a", "b", "na", "nb").agg(
+                (F.first("resta") - F.sum("sa")).alias("resta"), (F.first("restb") - F.sum("sb")).alias("restb"),
+                (F.first("both") + F.sum("more")).alias("both"),
+            )
+
+        # What the first fragment leaves possible rules out most pairs that only share a passage.
+        most = F.col("both") + F.least("resta", "restb")
+        enough = most * 100 >= (F.col("na") + F.col("nb") - most) * percent
+        start = close.select("*", F.col("na").alias("resta"), F.col("nb").alias("restb"), F.lit(0).alias("both"))
+        left_over = counted(start, range(1)).where(enough).checkpoint()
+        return counted(left_over, range(1, FRAGMENTS)).where(enough).select("a", "b")
 
     parts = link_in_buckets(postings, overlap_enough)
     classes = sizes.join(parts, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
