@@ -16,8 +16,6 @@ from quotelake.llm.text import distinct, map_texts, mix, ngrams, word_ids
 from quotelake.session import checkpoint_root
 
 FRAGMENTS = 8
-COUNTED_AT_ONCE = 2_000_000
-SEEN_TOGETHER = 5
 
 
 def shingles(text: bytes, n: int) -> np.ndarray:
@@ -37,33 +35,29 @@ def parity_bits(found: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount((found & np.uint64(2047)).astype(np.int64), minlength=2048) & 1).view(np.int64)
 
 
-def common_shingles(docs: DataFrame, n: int) -> np.ndarray:
-    """Shingles found in more than a thousandth of all documents, so at most 1000 times the mean set size.
+def fragment_keys(found: np.ndarray, percent: int) -> np.ndarray:
+    """One hash per fragment of the sorted set ``found``; sets that overlap by ``percent`` have one in common.
 
-    Each task counts over about two million shingles at a time and reports
-    those seen five times or more, so one spread thinly may go unreported. That
-    costs time later, never a link.
+    Sizes fall into classes. For the sets up to the top size of a class, the
+    global order is cut into more fragments than two linked sets can differ in,
+    so at least one fragment is the same in both. A set also takes part in the
+    next class if a larger set there could be linked to it.
     """
-
-    def count(rows: Iterator[tuple]) -> Iterable[tuple]:
-        held, size = [], 0
-
-        def report() -> Iterable[tuple]:
-            found, times = np.unique(np.concatenate(held), return_counts=True)
-            often = times >= SEEN_TOGETHER
-            return zip(found[often].view(np.int64).tolist(), times[often].tolist())
-
-        for (text,) in rows:
-            held.append(shingles(text, n))
-            size += len(held[-1])
-            if size >= COUNTED_AT_ONCE:
-                yield from report()
-                held, size = [], 0
-        if held:
-            yield from report()
-
-    counts = map_texts(docs, F.col("text"), [], count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
-    return np.sort(counts.where(F.col("times") > docs.count() / 1000).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    size, low, top, number = len(found), 0, 1, 0
+    while top < size:
+        low, top, number = top, max(top + 1, top * 10_000 // percent**2), number + 1
+    keys = []
+    while size and size * 100 >= percent * (low + 1):
+        differ = 2 * top * (100 - percent) // (100 + percent)
+        count = differ + 1 + (differ + 31) // 32
+        part = ((found >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+        starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        salt = lambda parts: mix(parts + np.uint64(number << 40))
+        keys.append(mix(np.add.reduceat(mix(found), starts) + salt(part[starts])))
+        if len(starts) <= differ:  # so few are filled that the common one may be empty
+            keys.append(salt(np.setdiff1d(np.arange(count, dtype=np.uint64), part[starts])))
+        low, top, number = top, max(top + 1, top * 10_000 // percent**2), number + 1
+    return np.concatenate(keys) if keys else found
 
 
 def _may_overlap(pairs: DataFrame, nodes: DataFrame, longs: int, percent: int) -> DataFrame:
@@ -84,29 +78,25 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     links. Documents with equal sets share one entry throughout, so copies cost
     nothing further.
 
-    Shingles follow one global order: by hash, common ones last. Two sets that
-    overlap enough share a shingle in the first part of each, so only those
-    parts are matched. The order is then cut into fragments; the overlap of a
-    pair is counted fragment by fragment and summed; a pair that can no longer
-    share enough after the first fragment is not followed through the others.
+    Shingles follow one global order, that of their hashes, which is cut into
+    fragments. Linked sets have at least one small fragment in common, which
+    makes them a candidate pair; sharing a passage seldom does. The overlap of a
+    pair is then counted over wider fragments and summed; a pair that can no
+    longer share enough after the first is not followed through the others.
 
     A text that is null or without words has 0 shingles and is its own
     component. Rows with a null id take part but lend no id: their component is
     null unless a linked row has an id. Repeated rows are kept.
     """
     checkpoint_root(docs.sparkSession)
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, n))
 
     def profile(rows: Iterator[tuple]) -> Iterable[tuple]:
         for text, doc_id in rows:
             found = shingles(text, n)
-            late = np.isin(found, common.value, assume_unique=True)
-            ordered = np.concatenate([found[~late], found[late]])
-            first = ordered[: len(found) - -(-percent * len(found) // 100) + 1]
-            yield doc_id, len(found), xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63, first.view(np.int64), parity_bits(found)
+            yield doc_id, len(found), xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63, fragment_keys(found, percent).view(np.int64), parity_bits(found)
 
     profiles = map_texts(
-        docs, F.col("text"), [F.col("doc_id")], profile, "doc_id long, n_shingles long, node long, first array<long>, bits array<long>"
+        docs, F.col("text"), [F.col("doc_id")], profile, "doc_id long, n_shingles long, node long, keys array<long>, bits array<long>"
     ).checkpoint()
     sizes = profiles.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"), F.min("bits").alias("bits"), F.count("*").alias("rows")
@@ -115,7 +105,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     single = profiles.where("n_shingles > 0").join(broadcast_if_small(repeated), "node", "left").where(
         F.col("kept").isNull() | (F.col("kept") == F.col("doc_id"))
     )
-    postings = single.select(F.explode("first").alias("bucket"), "node")
+    postings = single.select(F.explode("keys").alias("bucket"), "node")
 
     folded = [reduce(Column.bitwiseXOR, (F.get("bits", k) for k in range(i, 32, 4))) for i in range(4)]
     rough = sizes.select("node", "size", F.array(*folded).alias("bits"))
