@@ -1,13 +1,14 @@
-"""Near-duplicate vectors by graph search: robust-pruned graphs on overlapping cluster shards, joined into one."""
+"""Near-duplicate vectors by graph search: robust-pruned graphs on overlapping cluster shards, joined and searched across shards."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.components import connected_components
+from quotelake.llm.joins import broadcast_if_small
 from quotelake.session import checkpoint_root
 
 COSINE = 0.9
@@ -16,9 +17,10 @@ OVERLAP = 3
 CENTRE_ROWS = 20_000
 DEGREE = 24
 POOL = 64
-BEAM = 8
 SPREAD = 1.2
 PAIRS_AT_ONCE = 100_000
+GUESTS = 4000
+AUDITED = 500
 
 
 def unit_vectors(vectors: pd.Series) -> np.ndarray:
@@ -59,49 +61,27 @@ def robust_prune(v: np.ndarray) -> np.ndarray:
     return graph
 
 
-def search(v: np.ndarray, graph: np.ndarray, cosine: float) -> np.ndarray:
-    """Matrix that is true where two different vectors are at least ``cosine`` alike.
+def linked(guests: np.ndarray, members: np.ndarray, cosine: float) -> np.ndarray:
+    """Matrix that is true where a guest and a member are at least ``cosine`` alike."""
+    return np.concatenate([guests[i : i + 1000] @ members.T >= cosine for i in range(0, len(guests), 1000)])
+
+
+def lowest_linked(hits: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest label that every row and every column reaches over the true cells of ``hits``."""
+    top = np.iinfo(np.int64).max
+    blocks = [slice(i, i + 500) for i in range(0, len(rows), 500)]
+    while True:
+        before = rows, columns
+        rows = np.minimum(rows, np.concatenate([np.where(hits[k], columns, top).min(axis=1) for k in blocks]))
+        columns = np.minimum(columns, np.min([np.where(hits[k], rows[k, None], top).min(axis=0) for k in blocks], axis=0))
+        if (rows == before[0]).all() and (columns == before[1]).all():
+            return rows, columns
 
-    All vectors search at once. Each walks greedily from the medoid to its
-    surroundings, keeping its 8 best finds; from there the search spreads over
-    every neighbour of a hit until no new hit turns up.
-    """
-    n, everyone = len(v), np.arange(len(v))
-    medoid = int(np.argmax(v @ v.mean(axis=0)))
-    pool = np.full((n, 1), medoid)
-    score = (v @ v[medoid])[:, None]
-    opened = np.zeros((n, 1), bool)
-    while not opened.all():
-        best = np.argmax(np.where(opened, -2.0, score), axis=1)
-        opened[everyone, best] = True
-        fresh = graph[pool[everyone, best]]
-        pool = np.concatenate([pool, fresh], axis=1)
-        score = np.concatenate([score, _cosines(v, fresh)], axis=1)
-        opened = np.concatenate([opened, np.zeros(fresh.shape, bool)], axis=1)
-        order = np.lexsort((~opened, pool), axis=1)
-        pool, score, opened = (np.take_along_axis(x, order, 1) for x in (pool, score, opened))
-        score[:, 1:][pool[:, 1:] == pool[:, :-1]] = -2.0
-        order = np.argsort(-score, axis=1, kind="stable")[:, :BEAM]
-        pool, score, opened = (np.take_along_axis(x, order, 1) for x in (pool, score, opened))
-        opened |= score <= -2.0
-    query, hit = np.nonzero(score >= cosine)
-    hits = np.eye(n, dtype=bool)
-    hits[query, pool[query, hit]] = True
-    seen = hits.copy()
-    new, step = np.flatnonzero(hits), max(1, PAIRS_AT_ONCE // graph.shape[1])
-    while len(new):
-        found = []
-        for i in range(0, len(new), step):
-            query, at = np.divmod(new[i : i + step], n)
-            reached = (query * n)[:, None] + graph[at]
-            reached = np.unique(reached[~seen.ravel()[reached]])
-            seen.ravel()[reached] = True
-            found.append(reached[np.einsum("pd,pd->p", v[reached // n], v[reached % n]) >= cosine])
-        new = np.concatenate(found)
-        hits.ravel()[new] = True
-    hits |= hits.T
-    np.fill_diagonal(hits, False)
-    return hits
+
+def _usable(embedding: str) -> Column:
+    part = F.col(embedding)
+    bad = F.exists(part, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return F.coalesce(part.isNotNull() & ~bad & F.exists(part, lambda x: x != 0), F.lit(False))
 
 
 def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -110,22 +90,21 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     Two vectors are linked when their cosine, in double precision, is at least
     ``cosine``. Equal vectors share one entry, whose links count for each.
     Centres drawn from at most 20,000 vectors shape the shards; every vector
-    joins the shards of its 3 nearest centres, and dense regions get more
-    centres. Each shard builds a pruned graph, the neighbour lists of all shards
-    are joined, and each shard searches the joined graph. A pair that meets in
-    several shards counts in the first. Links are verified, so none is wrong;
-    some can be missed, see ``recall``.
+    lives in the shard of its nearest centre and joins those of its 3 nearest
+    for the build of their pruned graphs, whose neighbour lists are joined.
+
+    A vector with a linked neighbour then searches the shards where such
+    neighbours live. The neighbour lists of its hits lead it on to further
+    shards, in rounds, until they name no new one. So a large group of near
+    copies is searched whole, however many shards it fills. Links are verified,
+    so none is wrong; some can be missed, see ``recall``.
 
     Vectors that are null, zero, of a length other than the commonest, or hold
     null or non-finite parts link with nothing, and nor do rows with a null id.
     Repeated rows count as further vectors.
     """
     checkpoint_root(vectors.sparkSession)
-    part = F.col("embedding")
-    usable = F.coalesce(
-        part.isNotNull() & ~F.exists(part, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(part, lambda x: x != 0), F.lit(False)
-    )
-    rows = vectors.select("vec_id", part, F.when(usable & F.col("vec_id").isNotNull(), F.xxhash64("embedding")).alias("node"))
+    rows = vectors.select("vec_id", "embedding", F.when(_usable("embedding") & F.col("vec_id").isNotNull(), F.xxhash64("embedding")).alias("node"))
     nodes = rows.where("node is not null").groupBy("node").agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
     width = nodes.groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "width").first()
     nodes = nodes.where(F.size("embedding") == (width["width"] if width else 0)).checkpoint()
@@ -137,64 +116,106 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         for rows in batches:
             if len(rows):
                 take = min(OVERLAP, len(centres.value))
-                closest = np.sort(np.argpartition(-(unit_vectors(rows["embedding"]) @ centres.value.T), take - 1, axis=1)[:, :take], axis=1)
-                yield rows.assign(shards=closest.tolist())
+                far = -(unit_vectors(rows["embedding"]) @ centres.value.T)
+                closest = np.argpartition(far, take - 1, axis=1)[:, :take]
+                closest = np.take_along_axis(closest, np.argsort(np.take_along_axis(far, closest, 1), axis=1), 1)
+                yield rows.assign(home=closest[:, 0], shards=closest.tolist())
 
-    dealt = nodes.mapInPandas(deal, "node long, embedding array<float>, copies long, shards array<int>").withColumn("shard", F.explode("shards")).checkpoint()
+    dealt = nodes.mapInPandas(deal, "node long, embedding array<float>, copies long, home int, shards array<int>").checkpoint()
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = rows["node"].to_numpy()
-        graph = robust_prune(unit_vectors(rows["embedding"]))
+        ids, homes, v = rows["node"].to_numpy(), rows["home"].to_numpy(), unit_vectors(rows["embedding"])
+        graph = robust_prune(v)
+        start, column = np.nonzero((_cosines(v, graph) >= cosine) & (graph != np.arange(len(v))[:, None]))
+        end = graph[start, column]
         # Edges run both ways, so that every vector can be reached.
-        start, end = np.repeat(np.arange(len(ids)), DEGREE), graph.ravel()
-        start, end = np.concatenate([start, end]), np.concatenate([end, start])
-        order = np.argsort(start, kind="stable")
-        near = np.split(ids[end[order]], np.searchsorted(start[order], np.arange(1, len(ids))))
-        return pd.DataFrame({"node": ids, "near": near})
-
-    lists = dealt.groupBy("shard").applyInPandas(build, "node long, near array<long>")
-    joined = dealt.join(lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "node")
-
-    def find(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node", ignore_index=True)
-        ids, v = rows["node"].to_numpy(), unit_vectors(rows["embedding"])
-        lists = [np.flatnonzero(np.isin(ids, near)) for near in rows["near"]]
-        graph = np.repeat(np.arange(len(ids))[:, None], max(map(len, lists)), axis=1)
-        for i, near in enumerate(lists):
-            graph[i, : len(near)] = near
-        hits, home, copies = search(v, graph, cosine), np.stack(rows["shards"]), rows["copies"].to_numpy()
-        blocks = [slice(i, i + 100) for i in range(0, len(ids), 100)]
-        label = np.arange(len(ids))
-        while True:
-            lower = np.minimum(label, np.concatenate([np.where(hits[k], label, len(ids)).min(axis=1) for k in blocks]))
-            lower = lower[lower]
-            if (lower == label).all():
-                break
-            label = lower
-        links = np.zeros(len(ids), np.int64)
-        for k in blocks:
-            a, b = np.nonzero(hits[k])
-            a += k.start
-            # A pair counts here unless it also meets in an earlier one.
-            earlier = ((home[a][:, :, None] == home[b][:, None, :]).any(axis=2) & (home[a] < rows["shard"].iloc[0])).any(axis=1)
-            links += np.bincount(a[~earlier], copies[b[~earlier]], len(ids)).astype(np.int64)
-        return pd.DataFrame({"node": ids, "links": links, "root": ids[label]})
-
-    found = joined.groupBy("shard").applyInPandas(find, "node long, links long, root long").checkpoint()
+        doors = pd.DataFrame({"node": ids[np.concatenate([start, end])], "door": homes[np.concatenate([end, start])]})
+        return doors.drop_duplicates()
+
+    doors = dealt.select("node", "embedding", "home", F.explode("shards").alias("shard")).groupBy("shard").applyInPandas(build, "node long, door int")
+    doors = doors.groupBy("node").agg(F.collect_set("door").alias("doors"))
+    members = dealt.join(doors, "node").select("node", "embedding", "copies", "home", "shards", "doors").checkpoint()
+
+    def find(members: pd.DataFrame, guests: pd.DataFrame) -> pd.DataFrame:
+        if not len(members) or not len(guests):
+            return pd.DataFrame({"node": [], "links": [], "root": [], "doors": []})
+        ids, own = guests["guest"].to_numpy(), members["node"].to_numpy()
+        hits = linked(unit_vectors(guests["vector"]), unit_vectors(members["embedding"]), cosine)
+        order = np.argsort(own)
+        place = order[np.minimum(np.searchsorted(own, ids, sorter=order), len(own) - 1)]
+        at_home = np.flatnonzero(own[place] == ids)
+        hits[at_home, place[at_home]] = False
+        roots, own_roots = lowest_linked(hits, ids, own)
+        names, door = np.unique(np.concatenate(members["doors"].to_list()), return_inverse=True)
+        leads = np.zeros((len(own), len(names)), np.float32)
+        leads[np.repeat(np.arange(len(own)), members["doors"].map(len)), door] = 1
+        ahead = [
+            np.setdiff1d(names[np.flatnonzero(reached)], seen)
+            for i in range(0, len(ids), 500) for reached, seen in zip(hits[i : i + 500].astype(np.float32) @ leads, guests["seen"].iloc[i : i + 500])
+        ]
+        found = pd.DataFrame({"node": ids, "links": (hits @ members["copies"].to_numpy(np.float64)).astype(np.int64), "root": roots, "doors": ahead})
+        return pd.concat([found, pd.DataFrame({"node": own, "links": 0, "root": own_roots, "doors": [[]] * len(own)})[hits.any(axis=0)]])
+
+    searching = members.select(F.col("node").alias("guest"), F.col("embedding").alias("vector"), F.array_union("shards", "doors").alias("fresh")).withColumn("seen", F.col("fresh"))
+    found = None
+    while True:
+        visits = searching.select("guest", "vector", "seen", F.explode("fresh").alias("shard"))
+        # A shard with very many guests is searched by several tasks.
+        parts = visits.groupBy("shard").agg(F.ceil(F.count("*") / GUESTS).cast("int").alias("parts")).checkpoint()
+        guests = visits.join(broadcast_if_small(parts), "shard").withColumn("part", F.pmod(F.xxhash64("guest"), "parts").cast("int"))
+        hosts = members.withColumnRenamed("home", "shard").join(broadcast_if_small(parts), "shard").select(
+            "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node", "embedding", "copies", "doors"
+        )
+        more = hosts.groupBy("shard", "part").cogroup(guests.drop("parts").groupBy("shard", "part")).applyInPandas(
+            find, "node long, links long, root long, doors array<int>"
+        ).checkpoint()
+        found = more if found is None else found.unionByName(more)
+        ahead = more.where(F.size("doors") > 0).groupBy(F.col("node").alias("guest")).agg(F.array_distinct(F.flatten(F.collect_list("doors"))).alias("fresh"))
+        searching = searching.drop("fresh").join(ahead, "guest").withColumn("seen", F.concat("seen", "fresh")).checkpoint()
+        if searching.isEmpty():
+            break
+
     parts = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = (
         rows.where("node is not null").groupBy("node").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        .join(links, "node").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        .join(nodes.select("node"), "node").join(links, "node", "left").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     )
     firsts = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    known = classes.join(firsts, "component").select("node", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id")
+    known = classes.join(firsts, "component").select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
     result = rows.select("vec_id", "node").join(known, "node", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )
     return result.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
 
 
+def recall(vectors: DataFrame, links: DataFrame, cosine: float = COSINE, audited: int = AUDITED) -> float:
+    """The share of true links that ``links``, a result of ``link_vectors(vectors)``, holds.
+
+    Two sets of vectors are compared with all others by brute force: ``audited``
+    drawn by hash, and as many of those in the largest components, so that large
+    groups of near copies are among them. Ids must be unique.
+    """
+    sizes = links.groupBy("component_id").agg(F.count("*").alias("size"))
+    ranked = links.join(sizes, "component_id").select("vec_id", "n_links", "size")
+    drawn = ranked.orderBy(F.xxhash64("vec_id")).limit(audited).union(ranked.orderBy(F.desc("size"), F.xxhash64("vec_id")).limit(audited)).distinct()
+    usable = vectors.where(_usable("embedding") & F.col("vec_id").isNotNull())
+    queries = usable.join(F.broadcast(drawn), "vec_id").select("vec_id", "embedding", "n_links").toPandas()
+    if not len(queries):
+        return 1.0
+    width = queries["embedding"].map(len).mode()[0]
+    queries = queries[queries["embedding"].map(len) == width]
+    sent = vectors.sparkSession.sparkContext.broadcast(unit_vectors(queries["embedding"]))
+
+    def count(batches):
+        for rows in batches:
+            if len(rows):
+                yield pd.DataFrame({"true": [int(linked(unit_vectors(rows["embedding"]), sent.value, cosine).sum())]})
+
+    true = usable.where(F.size("embedding") == int(width)).select("embedding").mapInPandas(count, "true long").agg(F.sum("true")).first()[0] - len(queries)
+    return float(queries["n_links"].sum() / true) if true else 1.0
+
+
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and components of every row of ``embeddings``."""
     return link_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
