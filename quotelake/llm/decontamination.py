@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from quotelake.llm.joins import broadcast_if_small
 from quotelake.llm.text import hash_words, map_texts, ngrams, word_ids
@@ -52,15 +55,41 @@ def _slot_values(text: bytes, slots: np.ndarray, starts: np.ndarray, ends: np.nd
     return [text[starts[k] : ends[k]].lower().decode("utf-8", "replace") for k in range(at, at + n) if slots[k]]
 
 
+def _slot_roles(text: bytes, slots: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: int, n: int) -> list[str]:
+    """The slots' values, a number's with the word after it: '2 dogs' and '2 cats' are different slots."""
+    word = lambda k: text[starts[k] : ends[k]].lower().translate(EDGES).strip().decode("utf-8", "replace") if k < len(starts) else ""
+    return [f"{word(k)} {word(k + 1)}" if 48 <= text[starts[k]] <= 57 else word(k) for k in range(at, at + n) if slots[k]]
+
+
+@F.pandas_udf(ArrayType(IntegerType()))
+def _contradictions(placements: pd.Series) -> pd.Series:
+    """Positions of the changed windows that contradict the commonest filling of their slots."""
+
+    def odd(windows: np.ndarray | None) -> list[int]:
+        if windows is None:
+            return []
+        counts = Counter(filled for w in windows for filled in zip(w["roles"], w["new"]))
+        usual: dict[str, str] = {}
+        for (role, new), _ in sorted(counts.items(), key=lambda x: (-x[1], x[0])):
+            usual.setdefault(role, new)
+        return [w["at"] for w in windows if list(w["old"]) != list(w["new"]) and any(usual[r] != v for r, v in zip(w["roles"], w["new"]))]
+
+    return pd.Series([odd(windows) for windows in placements], dtype=object)
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, coverage: float = COVERAGE) -> DataFrame:
     """``(doc_id, item_id, coverage, new_values)``: each document that holds a benchmark item.
 
     Texts become templates: numbers, names and units turn into typed
     placeholders. A document holds an item when it has at least ``coverage`` of
-    the item's windows of ``n`` template words. Windows count only where the
-    placeholders are filled consistently: within one placement of the item, a
-    value of the item always stands for the same value in the document.
-    ``new_values`` tells that some differ, as in a re-parameterised question.
+    the item's windows of ``n`` template words. Within one placement of the item,
+    equal values in different roles may stand for different ones: "2 dogs and 2
+    cats" is also held by "3 dogs and 4 cats". A
+    number's role is the word after it. Windows with unchanged values always
+    count. Others count unless one of their values differs from the one that most
+    often stands for the same value and role in this placement.
+    ``new_values`` tells that some counted window differs, as in a
+    re-parameterised question.
 
     Null texts and items shorter than ``n`` words match nothing. Rows with a
     null id are left out. Repeated rows give one result per pair of ids.
@@ -72,11 +101,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW,
             ids, *places = template(text)
             hashes = ngrams(ids, n)
             for at, window in enumerate(hashes.view(np.int64).tolist()):
-                yield item_id, len(hashes), at, window, _slot_values(text, *places, at, n)
+                yield item_id, len(hashes), at, window, _slot_values(text, *places, at, n), _slot_roles(text, *places, at, n)
 
     items = map_texts(
         benchmark.where("item_id is not null").dropDuplicates(["item_id"]), F.col("text"), [F.col("item_id")], item_windows,
-        "item_id long, windows int, item_at int, window long, item_values array<string>",
+        "item_id long, windows int, item_at int, window long, item_values array<string>, roles array<string>",
     ).checkpoint()
     # One bit per hash prefix: a fixed-size table that tells most other windows apart before any row is made.
     prefixes = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).cast("int").alias("bit")).distinct().toPandas()["bit"]
@@ -96,14 +125,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW,
         "doc_id long, doc_at int, window long, doc_values array<string>",
     )
     placed = found.join(broadcast_if_small(items), "window").withColumn("placement", F.col("doc_at") - F.col("item_at"))
-    values = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_values", "doc_values"))))
-    placements = placed.groupBy("doc_id", "item_id", "windows", "placement").agg(
-        F.collect_set("item_at").alias("at"), values.alias("filled")
-    )
-    consistent = F.size("filled") == F.size(F.array_distinct(F.col("filled.item_values")))
-    changed = F.exists("filled", lambda v: v["item_values"] != v["doc_values"])
+    window = F.struct(F.col("item_at").alias("at"), F.col("item_values").alias("old"), F.col("doc_values").alias("new"), "roles")
+    placements = placed.groupBy("doc_id", "item_id", "windows", "placement").agg(F.collect_set(window).alias("held"))
+    filled = F.array_distinct(F.flatten(F.transform("held", lambda w: F.arrays_zip(w["roles"].alias("role"), w["new"].alias("new")))))
+    consistent = F.size(filled) == F.size(F.array_distinct(F.flatten("held.roles")))
     return (
-        placements.where(consistent).withColumn("changed", changed).select("doc_id", "item_id", "windows", "changed", F.explode("at").alias("at"))
+        placements.withColumn("odd", _contradictions(F.when(~consistent, F.col("held"))))
+        .select("doc_id", "item_id", "windows", "odd", F.explode("held").alias("held")).where(~F.array_contains("odd", F.col("held.at")))
+        .select("doc_id", "item_id", "windows", F.col("held.at").alias("at"), (F.col("held.old") != F.col("held.new")).alias("changed"))
         .groupBy("doc_id", "item_id", "windows").agg(F.count_distinct("at").alias("held"), F.max("changed").alias("new_values"))
         .where(F.col("held") >= F.col("windows") * coverage)
         .select("doc_id", "item_id", (F.col("held") / F.col("windows")).alias("coverage"), "new_values")
