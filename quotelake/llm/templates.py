@@ -16,6 +16,7 @@ from quotelake.session import checkpoint_root
 
 LEAST_PAGES = 5
 LEAST_SHARE = 0.1
+ENOUGH_PAGES = 100
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)\b[^>]*>.*?</\1\s*>"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|<[!?][^>]*>",
@@ -25,6 +26,7 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", r
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 PROSE = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr td th figure figcaption".split())
+CONTENT = frozenset("html body main article".split())
 FURNITURE = frozenset("head nav footer aside form menu dialog button iframe".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
@@ -41,7 +43,9 @@ class Element:
     def __init__(self, tag: str, names: set[str], parent: Element | None) -> None:
         self.tag, self.parent, self.closed, self.hash = tag, parent, False, 0
         self.article = bool(parent and parent.article) or tag in ("article", "main")
-        self.furniture = tag in FURNITURE or bool(names & FURNITURE_NAMES) or not self.article and (tag == "header" or "header" in names)
+        # Names on the page or its article tell what surrounds the text, as in <body class="has-sidebar">.
+        named = names if tag not in CONTENT else set()
+        self.furniture = tag in FURNITURE or bool(named & FURNITURE_NAMES) or not self.article and (tag == "header" or "header" in named)
         self.parts = [tag, *sorted(names)]
 
     def close(self) -> None:
@@ -131,7 +135,8 @@ def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_sh
 
     Every subtree of a page is hashed with its tags, names and text. Subtrees
     found on at least ``least_pages`` different pages of a host, and on
-    ``least_share`` of them, are that site's template and go. The prose of an
+    ``least_share`` of them or on 100, are that site's template and go: a notice
+    of one section counts on a host of any size. The prose of an
     article is exempt, as copied articles and common sentences repeat too.
     Elements that name their role (menus, headers, footers, sidebars, notices,
     adverts, forms, comments) go on every page.
@@ -156,7 +161,7 @@ def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_sh
     found = map_texts(keyed, F.col("html"), [F.col("host"), F.col("body")], subtrees, "host string, body long, subtree long").distinct().checkpoint()
     counts = found.groupBy("host", "subtree").agg(F.count("*").alias("pages"))
     totals = counts.where("subtree = 0").select("host", F.col("pages").alias("total"))
-    repeated = counts.where((F.col("subtree") != 0) & (F.col("pages") >= least_pages)).join(totals, "host").where(F.col("pages") >= F.col("total") * least_share)
+    repeated = counts.where((F.col("subtree") != 0) & (F.col("pages") >= least_pages)).join(totals, "host").where(F.col("pages") >= F.least(F.col("total") * least_share, F.lit(ENOUGH_PAGES)))
     removed = found.join(repeated.select("host", "subtree"), ["host", "subtree"]).groupBy("host", "body").agg(F.collect_set("subtree").alias("subtrees")).checkpoint()
 
     def extract(rows: Iterator[tuple]) -> Iterable[tuple]:
