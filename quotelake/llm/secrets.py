@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_LENGTH = 16
+LEAST_NAMED = 4
+NAME = r"""[A-Za-z][A-Za-z0-9_.-]{0,80}["']?[=:]+"""
+VALUE = r"""[^"'<>(){}\[\],;]"""
 DICTIONARY_WORDS = 2000
 TRAINING_ROWS = 20_000
 WORD_BUCKETS = 32
@@ -17,24 +20,29 @@ THRESHOLD = 0.5
 def find_candidates(docs: DataFrame) -> DataFrame:
     """``(doc_id, word_no, name, value, before, after)`` for every string in ``docs(doc_id, text)`` that may be a secret.
 
-    A candidate has at least 16 characters without white space or quotes, a
-    digit and a letter among them. ``name`` is what an assignment such as
-    ``name=value`` calls it, ``before`` and ``after`` are the two words on either
-    side. Null and empty texts have none; repeated rows repeat theirs.
+    A candidate has at least 16 characters without white space or quotes, or 4
+    where a name is assigned to it, a digit and a letter among them. A word such
+    as compact JSON can hold several. ``name`` is what an assignment such as
+    ``name=value`` or ``name: value`` calls it, ``before`` and ``after`` are the two
+    words on either side. Null and empty texts have none; repeated rows repeat theirs.
     """
     words = F.split("text", r"[\x20\x09-\x0D]+")
     near = lambda i: F.coalesce(F.get("words", i), F.lit(""))
-    likely = lambda w: (F.length(w) >= LEAST_LENGTH) & w.rlike("[0-9]") & w.rlike("[A-Za-z]")
-    place = F.array_compact(F.transform("words", lambda w, i: F.when(likely(w), i)))
-    parts = r"""^["'(\[{<]*(?:([A-Za-z][A-Za-z0-9_.-]*)["']?[=:]+)?["'(]*([^"'<>(){}\[\],;]{16,})"""
+    sized = lambda w, i: (F.length(w) >= LEAST_LENGTH) | w.rlike("[=:]") | near(i - 1).rlike("[=:]$")
+    place = F.array_compact(F.transform("words", lambda w, i: F.when(w.rlike("[0-9]") & w.rlike("[A-Za-z]") & sized(w, i), i)))
+    assigned = lambda i: F.regexp_extract(F.when(near(i - 1).rlike("^[=:]+$"), F.concat(near(i - 2), near(i - 1))).otherwise(near(i - 1)), f"({NAME})$", 1)
+    # The parameters of a link are assignments of their own.
+    word = F.regexp_replace("word", r"[?&](?=[A-Za-z][A-Za-z0-9_.-]{0,80}=)", ";")
+    every = F.regexp_extract_all(word, F.lit(f"""{NAME}["'(]*{VALUE}{{{LEAST_NAMED},}}|{VALUE}{{{LEAST_LENGTH},}}"""), F.lit(0))
+    parts = f"""^(?:([A-Za-z][A-Za-z0-9_.-]{{0,80}})["']?[=:]+)?["'(]*({VALUE}{{{LEAST_NAMED},}})$"""
     found = docs.select("doc_id", words.alias("words")).select(
         "doc_id",
         F.inline(F.transform(place, lambda i: F.struct(
-            i.alias("word_no"), F.get("words", i).alias("word"),
+            i.alias("word_no"), F.concat(assigned(i), F.get("words", i)).alias("word"),
             F.concat_ws(" ", near(i - 2), near(i - 1)).alias("before"), F.concat_ws(" ", near(i + 1), near(i + 2)).alias("after"),
         ))),
     )
-    return found.select(
+    return found.withColumn("word", F.explode(every)).select(
         "doc_id", "word_no", F.regexp_extract("word", parts, 1).alias("name"), F.regexp_extract("word", parts, 2).alias("value"), "before", "after"
     ).where("value rlike '[0-9]' and value rlike '[A-Za-z]'")
 
