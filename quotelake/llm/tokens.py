@@ -27,7 +27,8 @@ RUNS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 SAFE_CUT = re.compile(f"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 BLOCK = 1 << 16
 LEAF = 6
-MOST_CACHED = 1 << 19
+MOST_RUNS = 1 << 18
+MOST_JOINS = 1 << 16
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -66,8 +67,8 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
         self.ranks, self.pattern = ranks, regex.compile(pattern)
         self.tokens = dict(zip(ranks.values(), ranks))
-        self.merge = lru_cache(MOST_CACHED)(self._merge)
-        self.fit = lru_cache(MOST_CACHED)(lambda a, b: self.merge(self.tokens[a] + self.tokens[b]) == (a, b))
+        self.merge = lru_cache(MOST_JOINS)(self._merge)
+        self.fit = lru_cache(MOST_JOINS)(lambda a, b: self.merge(self.tokens[a] + self.tokens[b]) == (a, b))
         self.runs = _Runs(self)
 
     def encode_run(self, run: str) -> bytes:
@@ -139,7 +140,7 @@ class _Runs(dict):
         self.codec = codec
 
     def __missing__(self, run: str) -> bytes:
-        if len(self) >= MOST_CACHED:
+        if len(self) >= MOST_RUNS:
             self.clear()
         ids = self[run] = self.codec.encode_run(run)
         return ids
