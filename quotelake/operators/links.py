@@ -71,12 +71,12 @@ def fetched_links(search_pages: DataFrame) -> DataFrame:
 def pagination(requests: DataFrame, search_pages: DataFrame, per_query: bool = False) -> DataFrame:
     """Which planned requests the stop-when-nothing-found rule would make.
 
-    ``requests`` holds pair, term_idx, query, search_date, page. ``n_links``
-    counts the links of a request's latest status-200 fetch (0 when it has
-    none). By default a request is kept when it is page 1 or some earlier
-    request of the same pair and day, in (term_idx, page) order, found a link.
-    With ``per_query`` a term stops after its first page with no links.
-    The windows span one pair and day: terms x pages rows.
+    ``requests`` holds spec_id, pair, term_idx, query, search_date, page.
+    ``n_links`` counts the links of a request's latest status-200 fetch (0 when
+    it has none). Page 1 is always kept. A later page is kept when page 1 of its
+    own or an earlier term found a link on that spec's day: links of skipped
+    pages never count. With ``per_query`` a term stops after its first page with
+    no links. The windows span one spec and day: terms x pages rows.
     """
     counts = latest_ok_fetch_links(search_pages).select(
         "pair", F.col("term").alias("query"), "search_date",
@@ -86,14 +86,14 @@ def pagination(requests: DataFrame, search_pages: DataFrame, per_query: bool = F
         "n_links", F.coalesce("n_links", F.lit(0)).cast("int")
     )
     if per_query:
-        w = (Window.partitionBy("pair", "search_date", "term_idx").orderBy("page")
+        w = (Window.partitionBy("spec_id", "search_date", "term_idx").orderBy("page")
              .rowsBetween(Window.unboundedPreceding, -1))
-        earlier_ok = F.coalesce(F.min((F.col("n_links") > 0).cast("int")).over(w), F.lit(1)) == 1
+        opened = F.coalesce(F.min("n_links").over(w), F.lit(1)) > 0
     else:
-        w = (Window.partitionBy("pair", "search_date").orderBy("term_idx", "page")
-             .rowsBetween(Window.unboundedPreceding, -1))
-        earlier_ok = F.coalesce(F.sum("n_links").over(w), F.lit(0)) > 0
-    return r.withColumn("kept", (F.col("page") == 1) | earlier_ok)
+        w = (Window.partitionBy("spec_id", "search_date").orderBy("term_idx")
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        opened = F.max(F.when(F.col("page") == 1, F.col("n_links")).otherwise(0)).over(w) > 0
+    return r.withColumn("kept", (F.col("page") == 1) | opened)
 
 
 def discovered_links(requests: DataFrame, search_pages: DataFrame) -> DataFrame:

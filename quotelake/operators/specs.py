@@ -189,20 +189,6 @@ def number_repeats(requests: DataFrame) -> DataFrame:
     return requests.withColumn("repeat", F.row_number().over(same))
 
 
-def pair_requests(specs: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Requests per pair, term, day and page, once even when two specs overlap.
-
-    A term that one spec lists twice is requested twice. ``term_idx`` comes
-    from the lowest spec id that lists the term (as often).
-    """
-    r = number_repeats(search_requests(specs, as_of))
-    return (
-        r.groupBy("pair", "query", "repeat", "search_date", "page")
-        .agg(F.min(F.struct("spec_id", "term_idx")).alias("k"))
-        .select("pair", F.col("k.term_idx").alias("term_idx"), "query", "search_date", "page")
-    )
-
-
 def pair_terms(specs: DataFrame) -> DataFrame:
     """Term positions per pair, from the valid spec with the lowest id for that pair."""
     first = (

@@ -12,15 +12,15 @@
   FROM up_good g JOIN pub_parsed pd ON pd.fetch_id = g.fetch_id
   WHERE regexp_matches(g.html, '(?i)<(?:html|body)\b') AND pd.w.ts IS NOT NULL
 ), up_existing AS (
-  SELECT l.pair, l.term AS query, l.search_date, CAST(l.page AS INTEGER) AS page, CAST(l.pos AS INTEGER) AS pos,
+  SELECT DISTINCT l.pair, l.query, l.search_date, CAST(l.page AS INTEGER) AS page, CAST(l.pos AS INTEGER) AS pos,
          l.url, u.publish_date, t.title
-  FROM request_links l
+  FROM klinks l
   JOIN (SELECT * FROM up_usable WHERE is_latest_early) u ON u.url = l.url
   JOIN titles t ON t.fetch_id = u.fetch_id
 ), up_update AS (
-  SELECT l.pair, l.term AS query, l.search_date, CAST(l.page AS INTEGER) AS page, CAST(l.pos AS INTEGER) AS pos,
+  SELECT DISTINCT l.pair, l.query, l.search_date, CAST(l.page AS INTEGER) AS page, CAST(l.pos AS INTEGER) AS pos,
          l.url, u.publish_date, t.title
-  FROM request_links l
+  FROM klinks l
   JOIN (SELECT * FROM up_usable WHERE is_latest) u ON u.url = l.url
   JOIN titles t ON t.fetch_id = u.fetch_id
 )

@@ -11,12 +11,12 @@
   FROM good_first g JOIN pub_parsed pd ON pd.fetch_id = g.fetch_id
   WHERE regexp_matches(g.html, '(?i)<(?:html|body)\b') AND pd.w.ts IS NOT NULL
 ), first_run AS (
-  SELECT l.pair, l.search_date, l.term AS query, l.page, l.pos, l.url, u.publish_date
-  FROM request_links l JOIN usable_first u ON u.url = l.url
+  SELECT l.pair, l.search_date, l.query, l.page, l.pos, l.url, u.publish_date
+  FROM klinks l JOIN usable_first u ON u.url = l.url
 ), retry AS (
-  SELECT l.pair, l.search_date, l.term AS query, l.url, u.publish_date
-  FROM request_links l JOIN usable u ON u.url = l.url
-  WHERE NOT EXISTS (SELECT 1 FROM first_run f WHERE f.pair = l.pair AND f.query = l.term
+  SELECT l.pair, l.search_date, l.query, l.url, u.publish_date
+  FROM klinks l JOIN usable u ON u.url = l.url
+  WHERE NOT EXISTS (SELECT 1 FROM first_run f WHERE f.pair = l.pair AND f.query = l.query
                     AND f.search_date = l.search_date AND f.page = l.page AND f.pos = l.pos)
 )
 SELECT pair, search_date, query, url, publish_date, 'first' AS run FROM first_run

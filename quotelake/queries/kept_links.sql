@@ -1,17 +1,17 @@
 -- Links kept by the pagination rule, with their publisher domains (``klinks``).
 , dplan AS (
-  SELECT pair, day AS search_date, CAST(k - 1 AS INTEGER) AS term_idx, terms[k] AS query, pages
+  SELECT spec_id, pair, day AS search_date, CAST(k - 1 AS INTEGER) AS term_idx, terms[k] AS query, pages
   FROM days, unnest(generate_series(1, len(terms))) AS t(k)
 ), dreqs AS (
-  SELECT pair, search_date, term_idx, query, CAST(p AS INTEGER) AS page
+  SELECT spec_id, pair, search_date, term_idx, query, CAST(p AS INTEGER) AS page
   FROM dplan, unnest(generate_series(1, pages)) AS u(p)
 ), dn AS (
   SELECT pair, term, search_date, page, count(*) AS n_links FROM request_links GROUP BY ALL
 ), dkept AS (
   SELECT * FROM (
-    SELECT r.*, r.page = 1 OR coalesce(sum(coalesce(dn.n_links, 0)) OVER (
-             PARTITION BY r.pair, r.search_date ORDER BY r.term_idx, r.page
-             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) > 0 AS kept
+    SELECT r.*, r.page = 1 OR max(CASE WHEN r.page = 1 THEN coalesce(dn.n_links, 0) ELSE 0 END) OVER (
+             PARTITION BY r.spec_id, r.search_date ORDER BY r.term_idx
+             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) > 0 AS kept
     FROM dreqs r LEFT JOIN dn ON dn.pair = r.pair AND dn.term = r.query
                              AND dn.search_date = r.search_date AND dn.page = r.page
   ) WHERE kept

@@ -25,8 +25,8 @@ def test_a_term_listed_twice_is_requested_twice(spark):
         [(i, f"cfg/{i}.json", dt.datetime(2024, 1, 1), json.dumps(job)) for i in (1, 2)],
         "spec_id long, file_name string, modified_at timestamp, spec_json string",
     )
-    got = specs.pair_requests(specs.parse_specs(files)).select("query", "term_idx").collect()
-    assert sorted(map(tuple, got)) == [("euro", 1), ("rates", 0), ("rates", 2)]
+    got = specs.search_requests(specs.parse_specs(files)).select("spec_id", "query", "term_idx").collect()
+    assert sorted(map(tuple, got)) == [(i, *term) for i in (1, 2) for term in (("euro", 1), ("rates", 0), ("rates", 2))]
 
 
 @pytest.mark.parametrize("text, want", [
