@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.dates import ts_utc_day
 from quotelake.operators import extract
 from quotelake.operators.summary import with_summary
 from quotelake.session import shuffle_partitions
@@ -95,9 +96,11 @@ def article_table(links: DataFrame, article_pages: DataFrame, keep=("pair", "sea
     ``links`` carries url and query (plus the ``keep`` columns). The records
     hold url, query, title, text, authors, publish_date and summary. Extraction
     gives empty strings and lists rather than nulls, so only undated articles
-    are dropped.
+    are dropped. Only pages that some link points to are extracted; ``links`` is
+    read twice for that, so pass a stored table.
     """
-    fields = article_fields(article_pages).where(
+    linked = article_pages.join(links.select("url").distinct(), "url", "left_semi")
+    fields = article_fields(linked).where(
         F.col("parsed") & F.col("publish_date").isNotNull()
     ).select("url", "fetch_id", "title", "text", "authors", "publish_date", "summary")
     recs = links.join(fields, "url")
@@ -133,3 +136,25 @@ def article_status(links: DataFrame, article_pages: DataFrame, domains: DataFram
         .otherwise(F.coalesce(F.col("last_error"), F.lit("not fetched"))).alias("error"),
         F.coalesce(F.nullif(F.col("title"), F.lit("")), F.col("domain")).alias("label"),
     )
+
+
+def daily_digests(links: DataFrame, article_pages: DataFrame, undated: str = "search_day") -> DataFrame:
+    """One readable text per pair and day: title and summary of each of the day's articles.
+
+    An article counts once per pair. It belongs to the UTC day of its
+    publication; without one, to the first day it was searched for, or to none if
+    ``undated`` is ``drop``.
+    """
+    if undated not in ("search_day", "drop"):
+        raise ValueError(f"undated must be 'search_day' or 'drop', not {undated!r}")
+    urls = links.groupBy("pair", "url").agg(F.min("search_date").alias("searched"))
+    found = urls.join(article_fields(article_pages).select("url", "title", "summary", "publish_date"), "url")
+    if undated == "drop":
+        found = found.where("publish_date is not null")
+    entry = F.struct(
+        F.col("publish_date").isNull().alias("undated"), "publish_date", "url", F.concat_ws("\n", "title", "summary").alias("text")
+    )
+    return found.groupBy("pair", F.coalesce(ts_utc_day(F.col("publish_date")), "searched").alias("day")).agg(
+        F.count("*").alias("n_articles"), F.count(F.when(F.col("publish_date").isNull(), 1)).alias("n_undated"),
+        F.array_join(F.array_sort(F.collect_list(entry))["text"], "\n\n").alias("digest"),
+    )

@@ -1,77 +1,93 @@
-"""Quotes at article publication time: an as-of join of articles onto quote ticks.
-
-Both sides are cut into ``(pair, hour)`` buckets. Inside a bucket, articles
-and ticks are unioned and ordered by instant (ticks first on ties), and each
-article takes the last tick seen so far. An article with no earlier tick in
-its own hour falls back to the last tick of the latest earlier hour, read
-from a per-hour table whose size is bounded by pairs x hours in the span.
-No window spans a whole pair, so a pair holding a third of the ticks still
-spreads over many tasks.
+"""Last quotes at given instants: an index over the quote ticks that answers many lookups in one pass.
+
+Every tick belongs to the first checkpoint at or after it. Checkpoints are the
+wanted instants and the ends of all minutes, so the index holds one quote per
+checkpoint that has any: its size is bounded by pairs x minutes plus the
+instants, not by the ticks. Ticks are aggregated where they are read and never
+sorted. The answer to an instant is the last quote among the checkpoints up to
+it, first within its day, then from earlier days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import ms_instant
-from quotelake.operators.ticks import HOUR_MS, kind_filter
+from quotelake.operators.ticks import MINUTE_MS, kind_filter
+from quotelake.session import stored_once
 
+DAY_MS = 86_400_000
+# Instants up to this number are sent to every task; more are joined by a shuffle.
+BROADCAST_INSTANTS = 500_000
+
+
+def instant_ms(ts: Column) -> Column:
+    """Epoch milliseconds of a timestamp, rounded down."""
+    return F.floor(F.unix_micros(ts) / 1000).cast("long")
 
-def quote_at(articles: DataFrame, ticks: DataFrame, ts_col: str = "publish_date") -> DataFrame:
-    """Add quote_ts, bid, ask and staleness_s: the last quote tick at or before ``ts_col``.
 
-    Ties on the tick instant go to the greatest received_at, then bid, then
-    ask. ``articles`` must hold ``pair``; values are null without such a tick.
+def last_quotes(instants: DataFrame, ticks: DataFrame) -> DataFrame:
+    """For each distinct ``(pair, ms)``, ``quote``: the last quote tick of the pair at or before ``ms``.
+
+    Of several quotes at one instant the last has the greatest received_at, then
+    bid, then ask. ``quote`` is null without such a tick. Instants without pair
+    or time have no row.
     """
-    cols = articles.columns
-    a = articles.withColumn("_ms", F.floor(F.unix_micros(F.col(ts_col)) / 1000).cast("long"))
-    undated = a.where(F.col("_ms").isNull()).drop("_ms")
-    q = kind_filter(ticks, "quote").select("pair", "time_msc", "received_at", "bid", "ask")
-    q = q.withColumn("_hour", F.floor(F.col("time_msc") / F.lit(HOUR_MS)))
-    qtype = "struct<time_msc:bigint,received_at:timestamp,bid:double,ask:double>"
-    atype = a.select(F.struct(*cols).alias("_a")).schema["_a"].dataType
-    tick_rows = q.select(
-        "pair", "_hour", F.col("time_msc").alias("_t"), F.lit(0).alias("_kind"),
-        F.struct("time_msc", "received_at", "bid", "ask").cast(qtype).alias("_q"),
-        F.lit(None).cast(atype).alias("_a"),
-    )
-    art_rows = a.where(F.col("_ms").isNotNull()).select(
-        "pair", F.floor(F.col("_ms") / F.lit(HOUR_MS)).alias("_hour"), F.col("_ms").alias("_t"),
-        F.lit(1).alias("_kind"), F.lit(None).cast(qtype).alias("_q"), F.struct(*cols).alias("_a"),
-    )
-    w = (Window.partitionBy("pair", "_hour")
-         .orderBy("_t", "_kind", "_q.received_at", "_q.bid", "_q.ask")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_hour = (
-        tick_rows.unionByName(art_rows)
-        .withColumn("_last", F.last("_q", ignorenulls=True).over(w))
-        .where(F.col("_kind") == 1)
-        .select("pair", "_hour", "_a", "_last")
+    wanted = stored_once(instants.select("pair", "ms").where("pair is not null and ms is not null").distinct(), "instants")
+    minute = lambda ms: F.floor(ms / F.lit(MINUTE_MS)).alias("minute")
+    cuts = wanted.groupBy("pair", minute(F.col("ms"))).agg(F.collect_set("ms").alias("cuts"))
+    if wanted.limit(BROADCAST_INSTANTS + 1).count() <= BROADCAST_INSTANTS:
+        cuts = F.broadcast(cuts)
+    quotes = kind_filter(ticks, "quote").select(
+        "pair", minute(F.col("time_msc")), "time_msc", F.struct("time_msc", "received_at", "bid", "ask").alias("quote")
     )
-    hour_last = q.groupBy("pair", "_hour").agg(F.max(F.struct("time_msc", "received_at", "bid", "ask")).alias("hl"))
-    bounds = hour_last.groupBy("pair").agg(F.min("_hour").alias("lo"), F.max("_hour").alias("hi"))
-    dense = bounds.select("pair", F.explode(F.sequence("lo", "hi")).alias("_hour"))
-    w_prev = Window.partitionBy("pair").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    prev = (
-        dense.join(hour_last, ["pair", "_hour"], "left")
-        .withColumn("_prev", F.last("hl", ignorenulls=True).over(w_prev))
-        .select("pair", "_hour", "_prev")
+    checkpoint = F.coalesce(
+        F.array_min(F.filter("cuts", lambda cut: cut >= F.col("time_msc"))), (F.col("minute") + 1) * MINUTE_MS - 1
     )
-    after = bounds.select("pair", F.col("hi").alias("_hi"), "hi")
-    best = in_hour.join(prev, ["pair", "_hour"], "left").join(after, "pair", "left").join(
-        hour_last.select("pair", F.col("_hour").alias("_hi"), F.col("hl").alias("_tail")), ["pair", "_hi"], "left"
+    index = quotes.join(cuts, ["pair", "minute"], "left").groupBy("pair", checkpoint.alias("ms")).agg(F.max("quote").alias("quote"))
+    rows = wanted.join(index, ["pair", "ms"], "full_outer").join(wanted.withColumn("asked", F.lit(True)), ["pair", "ms"], "left")
+    rows = rows.withColumn("day", F.floor(F.col("ms") / F.lit(DAY_MS)))
+    today = Window.partitionBy("pair", "day").orderBy("ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("pair").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("pair", "day").agg(F.max("quote").alias("last")).select(
+        "pair", "day", F.last("last", ignorenulls=True).over(before).alias("earlier")
     )
-    chosen = F.coalesce(
-        F.col("_last"), F.col("_prev"), F.when(F.col("_hour") > F.col("hi"), F.col("_tail"))
-    )
-    dated = best.select(F.col("_a.*"), chosen.alias("_quote"))
-    out = dated.unionByName(undated.withColumn("_quote", F.lit(None).cast(qtype)))
-    quote_ts = ms_instant(F.col("_quote.time_msc"))
+    found = rows.withColumn("latest", F.last("quote", ignorenulls=True).over(today)).where("asked")
+    return found.join(days, ["pair", "day"]).select("pair", "ms", F.coalesce("latest", "earlier").alias("quote"))
+
+
+def quote_at(articles: DataFrame, ticks: DataFrame, ts_col: str = "publish_date") -> DataFrame:
+    """Add quote_ts, bid, ask and staleness_s: the last quote tick at or before ``ts_col``.
+
+    ``articles`` must hold ``pair`` and is read twice, so pass a stored table.
+    Values are null without such a tick.
+    """
+    found = last_quotes(articles.select("pair", instant_ms(F.col(ts_col)).alias("ms")), ticks)
+    out = articles.withColumn("ms", instant_ms(F.col(ts_col))).join(found, ["pair", "ms"], "left")
+    quote_ts = ms_instant(F.col("quote.time_msc"))
     return out.select(
-        *cols,
-        quote_ts.alias("quote_ts"),
-        F.col("_quote.bid").alias("bid"),
-        F.col("_quote.ask").alias("ask"),
+        *articles.columns, quote_ts.alias("quote_ts"), "quote.bid", "quote.ask",
         ((F.unix_micros(F.col(ts_col)) - F.unix_micros(quote_ts)) / 1e6).alias("staleness_s"),
     )
+
+
+def price_reaction(articles: DataFrame, ticks: DataFrame, horizons: tuple[int, ...]) -> DataFrame:
+    """One row per article of ``articles(pair, url, publish_date)`` and horizon in minutes: mid prices before and after.
+
+    ``mid_before`` is the mid of the last quote at or before publication,
+    ``mid_after`` that of the last quote after it and within the horizon.
+    """
+    published = instant_ms(F.col("publish_date"))
+    rows = stored_once(articles.select(
+        "pair", "url", "publish_date", published.alias("ms"), F.explode(F.array(*map(F.lit, horizons))).alias("horizon_min")
+    ).withColumn("until", F.col("ms") + F.col("horizon_min").cast("long") * MINUTE_MS), "reactions")
+    found = stored_once(last_quotes(rows.select("pair", F.explode(F.array("ms", "until")).alias("ms")), ticks), "quotes")
+    mid = lambda quote: (F.col(f"{quote}.bid") + F.col(f"{quote}.ask")) / 2
+    out = (
+        rows.join(found.withColumnRenamed("quote", "old"), ["pair", "ms"], "left")
+        .join(found.select("pair", F.col("ms").alias("until"), F.col("quote").alias("new")), ["pair", "until"], "left")
+        .withColumn("mid_before", mid("old")).withColumn("mid_after", F.when(F.col("new.time_msc") > F.col("ms"), mid("new")))
+    )
+    ret = F.when(F.col("mid_before") != 0, F.col("mid_after") / F.col("mid_before") - 1)
+    return out.select("pair", "url", "horizon_min", "publish_date", "mid_before", "mid_after", ret.alias("ret"))

@@ -6,7 +6,8 @@ delay_s``. Live fetching runs in ``mapInPandas`` over partitions clustered
 by domain, so one domain's requests stay in one task and keep their spacing
 while many domains run side by side. The transport is a caller-supplied
 function ``url -> (status, content_type, body, error, elapsed_ms)``; failures
-become rows, never exceptions. Fetching is a side effect, so callers write
+become rows, never exceptions. A busy domain may be shared by several tasks:
+each owns fixed time slots of the domain. Fetching is a side effect, so callers write
 the responses to storage before any later step reads them.
 """
 
@@ -53,33 +54,54 @@ def fetch_plan(urls: DataFrame, delay_s: float = 0.0, salt_buckets: int = 16) ->
     )
 
 
+def next_slot(now: float, delay_s: float, lane: int, lanes: int) -> float:
+    """The next instant at or after ``now`` at which ``lane`` of ``lanes`` may send a request.
+
+    Time is cut into slots of one and a half delays that belong to the lanes in
+    turn. A request goes out in the first third of its slot, so requests of
+    different lanes are at least ``delay_s`` apart.
+    """
+    width = 1.5 * delay_s
+    slot = int(now // width)
+    if slot % lanes == lane and now - slot * width <= width / 3:
+        return now
+    return (slot + 1 + (lane - slot - 1) % lanes) * width
+
+
 def fetch_live(plan: DataFrame, transport: Transport, delay_s: float = 0.0,
-               partitions: int | None = None) -> DataFrame:
-    """Run the plan with ``transport``; consecutive requests to a domain are ``delay_s`` apart."""
+               partitions: int | None = None, lanes: int = 1) -> DataFrame:
+    """Run the plan with ``transport``; requests to one domain are at least ``delay_s`` apart.
+
+    With ``lanes`` above 1 that many tasks share a domain, for transports
+    slower than the delay. Executors' clocks must then agree to half a delay.
+    """
     n = partitions or plan.sparkSession.sparkContext.defaultParallelism
-    ordered = plan.repartition(n, "domain").sortWithinPartitions("domain", "slot")
+    ordered = (
+        plan.withColumn("lane", F.pmod("slot", F.lit(lanes)).cast("int"))
+        .repartition(n, "domain", "lane").sortWithinPartitions("domain", "lane", "slot")
+    )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_hit: dict[str, float] = {}
         for b in batches:
             out = []
-            for url, domain, kind, slot in zip(b["url"], b["domain"], b["kind"], b["slot"]):
-                wait = last_hit.get(domain, -1e18) + delay_s - time.monotonic()
-                if wait > 0:
-                    time.sleep(wait)
+            for url, domain, kind, slot, lane in zip(b["url"], b["domain"], b["kind"], b["slot"], b["lane"]):
+                due = last_hit.get(domain, -1e18) + delay_s
+                while delay_s and (now := time.time()) < (due := next_slot(max(due, now), delay_s, lane, lanes) if lanes > 1 else due):
+                    time.sleep(due - now)
+                last_hit[domain] = time.time()
                 started = pd.Timestamp.now(tz="UTC").tz_localize(None)
                 try:
                     status, ctype, body, error, elapsed = transport(url)
                 except Exception as exc:
                     status, ctype, body, error, elapsed = None, None, None, f"{type(exc).__name__}: {exc}", None
-                last_hit[domain] = time.monotonic()
                 out.append((url, domain, kind, slot, status, ctype, body, error, started, elapsed))
             yield pd.DataFrame(out, columns=[
                 "url", "domain", "kind", "slot", "status", "content_type", "body", "error",
                 "fetched_at", "elapsed_ms",
             ]).astype({"status": "Int32", "slot": "Int32", "elapsed_ms": "Int32"})
 
-    return ordered.select("url", "domain", "kind", "slot").mapInPandas(run, RESPONSE_SCHEMA)
+    return ordered.select("url", "domain", "kind", "slot", "lane").mapInPandas(run, RESPONSE_SCHEMA)
 
 
 def replay(plan: DataFrame, stored: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def tick_backfill_rows(specs: DataFrame, ticks: DataFrame, as_of=S.DEFAULT_AS_OF
 def store_tick_backfill(specs: DataFrame, ticks: DataFrame, path: str, as_of=S.DEFAULT_AS_OF) -> None:
     """Write the backfill into day folders, replacing every job day (empty ones too)."""
     days = S.pair_days(specs, as_of).withColumnRenamed("day", "tick_date")
-    sinks.write_days(tick_backfill_rows(specs, ticks, as_of), days, path, "tick_date")
+    sizes = ticks.groupBy("pair", ms_utc_day(F.col("time_msc")).alias("tick_date")).agg(F.count("*").alias("n_rows"))
+    sinks.write_days(tick_backfill_rows(specs, ticks, as_of), days, path, "tick_date", sizes)
 
 
 def store_news_backfill(articles: DataFrame, specs: DataFrame, path: str, as_of=S.DEFAULT_AS_OF) -> None:

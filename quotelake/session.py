@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -54,3 +54,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/quotelake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the checkpoint root and read back, for results that several steps use."""
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

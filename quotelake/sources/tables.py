@@ -6,6 +6,7 @@ only declare the scan; Catalyst prunes columns and pushes filters into it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -27,6 +28,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored Parquet table, or an empty one with all columns when nothing is stored at ``path``."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def job_specs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "job_specs")
 
