@@ -90,30 +90,33 @@ def article_fields(article_pages: DataFrame) -> DataFrame:
     return extracted_pages(latest_good_fetch(article_pages))
 
 
-def article_table(links: DataFrame, article_pages: DataFrame, keep=("pair", "search_date")) -> DataFrame:
+def linked_fields(links: DataFrame, article_pages: DataFrame) -> DataFrame:
+    """``article_fields`` of the pages that some link points to. ``links`` should be a stored table."""
+    return article_fields(article_pages.join(links.select("url").distinct(), "url", "left_semi"))
+
+
+def article_table(links: DataFrame, article_pages: DataFrame, keep=("pair", "search_date"), fields: DataFrame | None = None) -> DataFrame:
     """Seven-field article records, one per link that is downloaded, parsed and dated.
 
     ``links`` carries url and query (plus the ``keep`` columns). The records
     hold url, query, title, text, authors, publish_date and summary. Extraction
     gives empty strings and lists rather than nulls, so only undated articles
-    are dropped. Only pages that some link points to are extracted; ``links`` is
-    read twice for that, so pass a stored table.
+    are dropped. ``fields`` may hold the result of ``linked_fields``.
     """
-    linked = article_pages.join(links.select("url").distinct(), "url", "left_semi")
-    fields = article_fields(linked).where(
+    fields = (fields or linked_fields(links, article_pages)).where(
         F.col("parsed") & F.col("publish_date").isNotNull()
     ).select("url", "fetch_id", "title", "text", "authors", "publish_date", "summary")
     recs = links.join(fields, "url")
     return recs.select(*keep, *RECORD_COLUMNS, *[c for c in links.columns if c not in (*keep, "url", "query")])
 
 
-def article_status(links: DataFrame, article_pages: DataFrame, domains: DataFrame) -> DataFrame:
+def article_status(links: DataFrame, article_pages: DataFrame, domains: DataFrame, fields: DataFrame | None = None) -> DataFrame:
     """Per link: downloaded, parsed and summarised flags, a label and an error.
 
     ``domains`` maps url to domain. A failed stage keeps its defaults and no
     link is dropped; ``error`` explains a link that was not downloaded.
     """
-    fields = article_fields(article_pages).select("url", "title", "text", "parsed")
+    fields = (fields or linked_fields(links, article_pages)).select("url", "title", "text", "parsed")
     last_any = _latest(article_pages.select("url", "fetch_id", "fetched_at", "status", "error"), ["url"])
     last_err = last_any.select(
         "url",

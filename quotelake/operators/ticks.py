@@ -348,3 +348,18 @@ def hourly_volatility(ticks: DataFrame) -> DataFrame:
 
 def minute_floor(col: str = "time_msc") -> Column:
     return ms_floor(F.col(col), MINUTE_MS)
+
+
+def pair_correlations(bars: DataFrame) -> DataFrame:
+    """Per month and two pairs: days on which both have a return, and the correlation of the returns.
+
+    ``bars`` holds pair, day and ret; it is read twice, so pass a stored table. A
+    correlation needs three common days and two series that vary.
+    """
+    returns = bars.where("ret is not null")
+    side = lambda name: returns.select("day", F.col("pair").alias(f"pair_{name}"), F.col("ret").alias(name))
+    known = (F.count("*") >= 3) & (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))))
+    return side("a").join(side("b"), "day").where("pair_a < pair_b").groupBy(F.trunc("day", "month").alias("month"), "pair_a", "pair_b").agg(
+        F.count("*").alias("n_days"), F.when(known, corr).alias("corr")
+    )

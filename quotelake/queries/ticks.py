@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quotelake.operators import specs as S
 from quotelake.operators import ticks as T
 from quotelake.queries import specs as QS
+from quotelake.session import stored_once
 from quotelake.sources import tables
 
 
@@ -209,3 +210,23 @@ FROM r GROUP BY pair, hms
 """
 
 
+
+
+def pair_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely every two pairs moved together, per month."""
+    return T.pair_correlations(stored_once(T.daily_bars(tables.fx_ticks(spark, base_dir)).select("pair", "day", "ret"), "daily_returns"))
+
+
+# Pearson correlation of daily returns over the days that both pairs have one.
+PAIR_CORRELATIONS_SQL = """
+WITH mids AS (
+  SELECT pair, CAST(make_timestamp(time_msc * 1000) AS DATE) AS day, arg_max((bid + ask) / 2, (time_msc, received_at, bid, ask)) AS close
+  FROM fx_ticks WHERE (flags & 6) <> 0 GROUP BY ALL
+), bars AS (
+  SELECT pair, day, close / lag(close) OVER (PARTITION BY pair ORDER BY day) - 1 AS ret FROM mids
+)
+SELECT CAST(date_trunc('month', a.day) AS DATE) AS month, a.pair AS pair_a, b.pair AS pair_b, count(*) AS n_days,
+       CASE WHEN count(*) >= 3 AND min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret) THEN corr(a.ret, b.ret) END AS corr
+FROM bars a JOIN bars b ON a.day = b.day AND a.pair < b.pair
+WHERE a.ret IS NOT NULL AND b.ret IS NOT NULL GROUP BY ALL
+"""
