@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
@@ -55,6 +56,19 @@ def _slot_values(text: bytes, slots: np.ndarray, starts: np.ndarray, ends: np.nd
     return [text[starts[k] : ends[k]].lower().decode("utf-8", "replace") for k in range(at, at + n) if slots[k]]
 
 
+def _windows(text: bytes, ids: np.ndarray, slots: np.ndarray, starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """One hash per ``n`` neighbouring template words.
+
+    A window of placeholders alone says nothing, so its hash stands for its
+    values: rows of numbers match only where the numbers do.
+    """
+    hashes = ngrams(ids, n)
+    filled = np.concatenate([[0], np.cumsum(slots)])
+    for at in np.flatnonzero(filled[n:] - filled[:-n] == n).tolist() if len(hashes) else ():
+        hashes[at] = xxhash.xxh3_64_intdigest("\0".join(_slot_values(text, slots, starts, ends, at, n)))
+    return hashes
+
+
 def _slot_roles(text: bytes, slots: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: int, n: int) -> list[str]:
     """The slots' values, a number's with the word after it: '2 dogs' and '2 cats' are different slots."""
     word = lambda k: text[starts[k] : ends[k]].lower().translate(EDGES).strip().decode("utf-8", "replace") if k < len(starts) else ""
@@ -81,7 +95,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW,
     """``(doc_id, item_id, coverage, new_values)``: each document that holds a benchmark item.
 
     Texts become templates: numbers, names and units turn into typed
-    placeholders. A document holds an item when it has at least ``coverage`` of
+    placeholders. Windows of placeholders alone match only with equal values. A document holds an item when it has at least ``coverage`` of
     the item's windows of ``n`` template words. Within one placement of the item,
     equal values in different roles may stand for different ones: "2 dogs and 2
     cats" is also held by "3 dogs and 4 cats". A
@@ -99,7 +113,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW,
     def item_windows(rows: Iterator[tuple]) -> Iterable[tuple]:
         for text, item_id in rows:
             ids, *places = template(text)
-            hashes = ngrams(ids, n)
+            hashes = _windows(text, ids, *places, n)
             for at, window in enumerate(hashes.view(np.int64).tolist()):
                 yield item_id, len(hashes), at, window, _slot_values(text, *places, at, n), _slot_roles(text, *places, at, n)
 
@@ -116,7 +130,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW,
         known[sent.value] = True
         for text, doc_id in rows:
             ids, *places = template(text)
-            hashes = ngrams(ids, n)
+            hashes = _windows(text, ids, *places, n)
             for at in np.flatnonzero(known[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]).tolist():
                 yield doc_id, at, int(hashes[at].view(np.int64)), _slot_values(text, *places, at, n)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +18,10 @@ LEAST_PAGES = 5
 LEAST_SHARE = 0.1
 ENOUGH_PAGES = 100
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)\b[^>]*>.*?</\1\s*>"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|<[!?][^>]*>",
-    re.S | re.I,
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|<[!?][^>]*>", re.S
 )
+# Elements without page text, whose content is not read as markup.
+OPAQUE = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in "script style noscript template svg textarea select title".split()}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -35,18 +35,37 @@ FURNITURE_NAMES = frozenset(
 )
 
 
+def _names(attributes: str) -> list[str]:
+    """The element's classes, id and role in lower case."""
+    return [name for value in NAMES.findall(attributes) for name in value.strip("\"'").lower().split()]
+
+
+def _names_furniture(tag: str, names: list[str], words: frozenset[str] | set[str]) -> bool:
+    """Whether a name says that the element is one of ``words``.
+
+    The word must begin or end the name, as in ``site-footer`` but not in
+    ``job-search-guide``. On an article it must be the whole name, and names on the
+    page itself tell what surrounds the text, as in ``<body class="has-sidebar">``.
+    """
+    if tag in ("html", "body"):
+        return False
+    if tag in CONTENT:
+        return not words.isdisjoint(names)
+    ends = (re.findall("[a-z]+", name) for name in names)
+    return any(found and (found[0] in words or found[-1] in words) for found in ends)
+
+
 class Element:
     """An open or closed element: its tag, its parent, whether it is furniture, and a hash of its subtree."""
 
-    __slots__ = ("tag", "parent", "furniture", "closed", "article", "parts", "hash")
+    __slots__ = ("tag", "parent", "furniture", "closed", "article", "parts", "hash", "nested")
 
-    def __init__(self, tag: str, names: set[str], parent: Element | None) -> None:
-        self.tag, self.parent, self.closed, self.hash = tag, parent, False, 0
+    def __init__(self, tag: str, names: list[str], parent: Element | None) -> None:
+        self.tag, self.parent, self.closed, self.hash, self.nested = tag, parent, False, 0, 0
         self.article = bool(parent and parent.article) or tag in ("article", "main")
-        # Names on the page or its article tell what surrounds the text, as in <body class="has-sidebar">.
-        named = names if tag not in CONTENT else set()
-        self.furniture = tag in FURNITURE or bool(named & FURNITURE_NAMES) or not self.article and (tag == "header" or "header" in named)
-        self.parts = [tag, *sorted(names)]
+        header = not self.article and (tag == "header" or _names_furniture(tag, names, {"header"}))
+        self.furniture = tag in FURNITURE or header or _names_furniture(tag, names, FURNITURE_NAMES)
+        self.parts = [tag, *sorted({word for name in names for word in re.findall("[a-z]+", name)})]
 
     def close(self) -> None:
         self.hash = xxhash.xxh3_64_intdigest("\0".join(self.parts)) - 2**63
@@ -59,40 +78,59 @@ class Element:
         return self.tag not in ("html", "body", "article", "main", "") and not (self.article and self.tag in PROSE)
 
 
-def blocks(page: str) -> list[tuple[str, Element]]:
-    """The page's text blocks in order, each with the element that holds it.
+def blocks(page: str) -> list[tuple[int, str, Element]]:
+    """The page's text in order: number of the block, a piece of its text, and the element that holds it.
 
     Tags that are never closed end with their parent. An element counts as
-    furniture only if it is closed, so a forgotten end tag cannot hide the rest.
+    furniture only if it is closed, so a forgotten end tag cannot hide the rest;
+    only an open script or style lasts to the end of the page. Inline elements are
+    part of the text around them, but for furniture such as ``<span class="ad">``.
+    The page is read once from front to back, however broken it is.
     """
-    root = top = Element("", set(), None)
-    found: list[tuple[str, Element]] = []
+    root = top = Element("", [], None)
+    found: list[tuple[int, str, Element]] = []
     held: list[str] = []
-    at = 0
+    at = block = 0
+    never_closed: set[str] = set()
 
-    def flush(element: Element) -> None:
-        text = " ".join(html.unescape("".join(held)).split())
+    def keep(element: Element) -> None:
+        text = html.unescape("".join(held))
         held.clear()
-        if text:
-            element.parts.append(text)
-            found.append((text, element))
-
-    for m in MARKUP.finditer(page):
+        if words := " ".join(text.split()):
+            element.parts.append(words)
+        if words or text and found and found[-1][0] == block:
+            found.append((block, text, element))
+
+    # Past the last ">" no tag can end, so nothing is tried there.
+    last = page.rfind(">") + 1
+    while m := MARKUP.search(page, at, last):
         held.append(page[at : m.start()])
-        at = m.end()
-        tag = (m[3] or m[6] or "").lower()
-        if not tag:
+        at = m.end() if not m[0].startswith("<!--") or m[0].endswith("-->") else len(page)
+        tag, ends, attributes = (m[2] or m[5] or "").lower(), m[1] or m[4], m[3] or m[6] or ""
+        if not tag or ends and tag in OPAQUE:
             continue
-        if tag in INLINE and tag not in ("br",) and not NAMES.search(m[4] or m[7] or ""):
+        if tag in OPAQUE:
+            close = None if tag in never_closed else OPAQUE[tag].search(page, at)
+            never_closed.update(() if close else (tag,))
+            at = close.end() if close else len(page) if tag in ("script", "style") else at
             continue
         if tag == "br":
             held.append(" ")
             continue
-        flush(top)
-        if m[2] or m[5]:
+        names = [] if ends else _names(attributes)
+        if tag in INLINE and not ends and not (names and _names_furniture(tag, names, FURNITURE_NAMES)):
+            top.nested += top.tag == tag
+            continue
+        if ends:
             element = top
             while element.parent and element.tag != tag:
                 element = element.parent
+            if tag in INLINE and (element.nested or not element.parent):
+                element.nested -= bool(element.parent)
+                continue
+        keep(top)
+        block += tag not in INLINE
+        if ends:
             if element.parent:
                 element.closed = True
                 while top is not element.parent:
@@ -102,32 +140,42 @@ def blocks(page: str) -> list[tuple[str, Element]]:
         while top.parent and (top.tag == "p" and tag not in INLINE or top.tag == tag == "li"):
             top.close()
             top = top.parent
-        names = {word for value in NAMES.findall(m[4] or m[7] or "") for word in re.split(r"[^a-z]+", value.lower()) if word}
         element = Element(tag, names, top)
         if tag not in VOID:
             top = element
     held.append(page[at:])
-    flush(top)
+    keep(top)
     while top is not root:
         top.close()
         top = top.parent
     return found
 
 
-def _above(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
+def _judge(elements: Iterable[Element], gone: Callable[[Element], bool]) -> dict[Element | None, bool]:
+    """For the elements and all above them: whether ``gone`` holds for it or for one above. Each is asked once."""
+    known: dict[Element | None, bool] = {None: False}
+    for element in elements:
+        path = []
+        while element not in known:
+            path.append(element)
+            element = element.parent
+        hidden = known[element]
+        for element in reversed(path):
+            hidden = known[element] = hidden or gone(element)
+    return known
 
 
 def main_text(page: str, templates: set[int] = frozenset()) -> str:
     """Blocks outside furniture and templates, one per line; if there is an article, only what lies in it."""
-    kept = [
-        (text, element.article) for text, element in blocks(page)
-        if not any(e.furniture and e.closed or e.hash in templates and e.template_candidate() for e in _above(element))
-    ]
-    has_article = any(inside for _, inside in kept)
-    return "\n".join(text for text, inside in kept if inside or not has_article)
+    found = blocks(page)
+    hidden = _judge((element for *_, element in found), lambda e: e.furniture and e.closed or e.hash in templates and e.template_candidate())
+    kept = [(block, text, element.article) for block, text, element in found if not hidden[element]]
+    has_article = any(inside and not text.isspace() for _, text, inside in kept)
+    lines: dict[int, list[str]] = {}
+    for block, text, inside in kept:
+        if inside or not has_article:
+            lines.setdefault(block, []).append(text)
+    return "\n".join(filter(None, (" ".join("".join(pieces).split()) for pieces in lines.values())))
 
 
 def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -150,11 +198,8 @@ def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_sh
 
     def subtrees(rows: Iterator[tuple]) -> Iterable[tuple]:
         for page, site, body in rows:
-            seen = set()
-            for _, element in blocks(page.decode("utf-8", "replace")):
-                chain = list(_above(element))
-                if not any(e.furniture and e.closed for e in chain):
-                    seen.update(e.hash for e in chain if e.template_candidate())
+            hidden = _judge((element for *_, element in blocks(page.decode("utf-8", "replace"))), lambda e: e.furniture and e.closed)
+            seen = {e.hash for e, gone in hidden.items() if e and not gone and e.template_candidate()}
             yield site, body, 0
             yield from ((site, body, found) for found in seen)
 
