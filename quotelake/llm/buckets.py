@@ -21,7 +21,9 @@ def link_in_buckets(postings: DataFrame, links: Callable[[DataFrame], DataFrame]
 
     First every node is compared with a few pivots: the nodes of its buckets
     that come first in 3 orders. That joins up most groups of copies, at a cost
-    that grows with the nodes only. Then only pairs whose nodes are still
+    that grows with the nodes only. As long as a tenth of the comparisons find
+    a link, each node that still shares a bucket with another component is
+    compared with a new pivot from there. Then all pairs whose nodes are still
     in different components are compared. A pair left out lies in one component
     already, so the components are those of all true pairs.
     """
@@ -38,11 +40,27 @@ def link_in_buckets(postings: DataFrame, links: Callable[[DataFrame], DataFrame]
         F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")
     ).distinct().checkpoint()
     found = links(first).checkpoint()
-    parts = connected_components(found)
-    members = shared.join(broadcast_if_small(parts), "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    # The rows of a bucket still lie together, so this aggregation shuffles one row per bucket.
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = members.join(mixed.select("bucket"), "bucket").checkpoint()
+    compared, turn, worthwhile = first, PIVOTS, True
+    while True:
+        parts = connected_components(found)
+        members = shared.join(broadcast_if_small(parts), "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+        # The rows of a bucket still lie together, so this aggregation shuffles one row per bucket.
+        mixed = members.groupBy("bucket").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.min_by(F.struct("component", "node"), F.xxhash64("node", F.lit(turn))).alias("pivot"),
+        ).where("low < high")
+        members = members.join(mixed.select("bucket", "pivot"), "bucket").checkpoint()
+        if not worthwhile or members.isEmpty():
+            break
+        shared, turn = members.select("bucket", "node"), turn + 1
+        pairs = (
+            members.where("component <> pivot.component").groupBy("node").agg(F.min_by("pivot.node", F.xxhash64("pivot.node")).alias("pivot"))
+            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+            .join(compared, ["a", "b"], "left_anti").checkpoint()
+        )
+        new = links(pairs).checkpoint()
+        worthwhile = 0 < pairs.count() <= 10 * new.count()
+        found, compared = found.unionByName(new), compared.unionByName(pairs)
     groups = members.select("bucket", "component").distinct()
     crossing = groups.select("bucket", F.col("component").alias("ca")).join(
         groups.select("bucket", F.col("component").alias("cb")), "bucket"
@@ -51,6 +69,6 @@ def link_in_buckets(postings: DataFrame, links: Callable[[DataFrame], DataFrame]
     rest = (
         crossing.join(side("ca", "a"), ["bucket", "ca"]).join(side("cb", "b"), ["bucket", "cb"])
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        .join(first, ["a", "b"], "left_anti")
+        .join(compared, ["a", "b"], "left_anti")
     )
     return connected_components(found.unionByName(links(rest)))
