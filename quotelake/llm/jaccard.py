@@ -60,14 +60,11 @@ def fragment_keys(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else found
 
 
-def _may_overlap(pairs: DataFrame, nodes: DataFrame, longs: int, percent: int) -> DataFrame:
-    """The ``pairs(a, b)`` that ``nodes(node, size, bits)`` does not rule out, with both sizes; ``bits`` has so many ``longs``."""
-    of = lambda c: nodes.select(F.col("node").alias(c), F.col("size").alias(f"n{c}"), F.col("bits").alias(f"bits{c}"))
+def _may_overlap(longs: int, percent: int) -> Column:
+    """Whether sizes ``na``, ``nb`` and so many ``longs`` of ``bitsa``, ``bitsb`` leave an overlap of ``percent`` possible."""
     differ = sum(F.bit_count(F.get("bitsa", k).bitwiseXOR(F.get("bitsb", k))) for k in range(longs))
     most = (F.col("na") + F.col("nb") - differ) / 2
-    return pairs.select("a", "b").join(of("a"), "a").join(of("b"), "b").where(
-        (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & (most * 100 >= (F.col("na") + F.col("nb") - most) * percent)
-    )
+    return (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & (most * 100 >= (F.col("na") + F.col("nb") - most) * percent)
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -107,12 +104,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     )
     postings = single.select(F.explode("keys").alias("bucket"), "node")
 
+    # 256 bits rule most pairs that only share a passage out as soon as they meet, the wide bits most others.
     folded = [reduce(Column.bitwiseXOR, (F.get("bits", k) for k in range(i, 32, 4))) for i in range(4)]
-    rough = sizes.select("node", "size", F.array(*folded).alias("bits"))
+    rough = sizes.select("node", F.col("size").alias("n"), F.array(*folded).alias("bits"))
 
     def overlap_enough(pairs: DataFrame) -> DataFrame:
-        # Most pairs only share a passage: 256 bits rule them out before the wide bits are shuffled.
-        close = _may_overlap(_may_overlap(pairs, rough, 4, percent), sizes, 32, percent).select("a", "b", "na", "nb").checkpoint()
+        of = lambda c: sizes.select(F.col("node").alias(c), F.col("size").alias(f"n{c}"), F.col("bits").alias(f"bits{c}"))
+        close = pairs.join(of("a"), "a").join(of("b"), "b").where(_may_overlap(32, percent)).select("a", "b", "na", "nb").checkpoint()
         nodes = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = nodes.join(sizes, "node").select("doc_id").distinct().checkpoint()
 
@@ -150,7 +148,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         left_over = counted(start, range(1)).where(enough).checkpoint()
         return counted(left_over, range(1, FRAGMENTS)).where(enough).select("a", "b")
 
-    parts = link_in_buckets(postings, overlap_enough)
+    parts = link_in_buckets(postings, rough, _may_overlap(4, percent), overlap_enough)
     classes = sizes.join(parts, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     first_ids = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labelled = classes.join(first_ids, "component").select("node", "component_id")
