@@ -36,12 +36,18 @@ def parity_bits(found: np.ndarray) -> np.ndarray:
 
 
 def fragment_keys(found: np.ndarray, percent: int) -> np.ndarray:
-    """One hash per fragment of the sorted set ``found``; sets that overlap by ``percent`` have one in common.
+    """Hashes of fragments of the sorted set ``found``; sets that overlap by ``percent`` have one in common.
 
     Sizes fall into classes. For the sets up to the top size of a class, the
     global order is cut into more fragments than two linked sets can differ in,
     so at least one fragment is the same in both. A set also takes part in the
     next class if a larger set there could be linked to it.
+
+    A set that can differ from its partners in ``apart`` fragments only needs
+    ``apart + 1`` of them, chosen in an order that is the same for all sets:
+    fullest first, since unlike sets seldom share those. If no more than
+    ``apart`` are filled, its smallest hashes count as well: as many as leave
+    too few for an overlap of ``percent``.
     """
     size, low, top, number = len(found), 0, 1, 0
     while top < size:
@@ -49,13 +55,18 @@ def fragment_keys(found: np.ndarray, percent: int) -> np.ndarray:
     keys = []
     while size and size * 100 >= percent * (low + 1):
         differ = 2 * top * (100 - percent) // (100 + percent)
+        apart = (size + min(top, size * 100 // percent)) * (100 - percent) // (100 + percent)
         count = differ + 1 + (differ + 31) // 32
         part = ((found >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         salt = lambda parts: mix(parts + np.uint64(number << 40))
-        keys.append(mix(np.add.reduceat(mix(found), starts) + salt(part[starts])))
-        if len(starts) <= differ:  # so few are filled that the common one may be empty
-            keys.append(salt(np.setdiff1d(np.arange(count, dtype=np.uint64), part[starts])))
+        hashes = mix(np.add.reduceat(mix(found), starts) + salt(part[starts]))
+        if len(starts) > apart + 1:
+            room = np.maximum(0, 15 - np.diff(starts, append=size)).astype(np.uint64)
+            hashes = hashes[np.argpartition((room << np.uint64(60)) + (hashes >> np.uint64(4)), apart)[: apart + 1]]
+        keys.append(hashes)
+        if len(starts) <= apart:
+            keys.append(mix(found[: size * (100 - percent) // 100 + 1] + salt(np.array([count], np.uint64))))
         low, top, number = top, max(top + 1, top * 10_000 // percent**2), number + 1
     return np.concatenate(keys) if keys else found
 

@@ -34,3 +34,11 @@ def test_a_shared_passage_alone_makes_no_candidate():
 
 def test_an_empty_set_has_no_keys():
     assert len(fragment_keys(np.zeros(0, np.uint64), 85)) == 0
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_unlike_sets_of_one_size_have_no_key_in_common(percent):
+    # Small fragments are often empty, which must not bring unlike sets together.
+    random = np.random.default_rng(percent)
+    keys = [np.unique(fragment_keys(np.sort(random.integers(0, 2**64, 240, dtype=np.uint64)), percent)) for _ in range(500)]
+    assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
