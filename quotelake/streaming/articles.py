@@ -31,12 +31,12 @@ FETCH_SCHEMA = T.StructType([
 ])
 
 
-def fetch_feed(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(FETCH_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def fetch_feed(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The landing folder as a stream; without ``files_per_batch`` a batch takes all new files."""
+    reader = spark.readStream.schema(FETCH_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def batch_records(fetches: DataFrame, linked_urls: DataFrame) -> DataFrame:
